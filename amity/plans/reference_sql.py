@@ -1,0 +1,258 @@
+"""Reference SQL (DuckDB dialect) for the batch jobs, used as an independent check.
+
+Each constant is one complete query over the raw tables registered as views under
+their own names (``adjacency_lines``, ``profile_lines``, ``friendship_changes``,
+``pair_lookups``). The SQL works on edge rows with joins, ``row_number`` and
+``string_agg``/``list`` where the Spark jobs use pivot expansion, arrays and struct
+aggregates, so the two implementations share no logic.
+"""
+
+from __future__ import annotations
+
+
+def _trim(expr: str) -> str:
+    # Trim every character up to U+0020 from both ends.
+    return f"regexp_replace({expr}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def _valid(expr: str) -> str:
+    digits = f"ltrim({expr}, '0')"
+    return (f"(regexp_full_match({expr}, '[0-9]+') AND (length({digits}) < 19 OR "
+            f"(length({digits}) = 19 AND {digits} <= '9223372036854775807')))")
+
+
+def _value(expr: str) -> str:
+    return f"CAST(CASE WHEN ltrim({expr}, '0') = '' THEN '0' ELSE ltrim({expr}, '0') END AS BIGINT)"
+
+
+_ADJ_LINES = f"""
+adj_text AS (
+  SELECT DISTINCT file, line_no, line,
+         string_split(regexp_replace(regexp_replace(line, '\\r$', ''), '\\t+$', ''), chr(9)) AS parts
+  FROM adjacency_lines
+),
+adj_checked AS (
+  SELECT file, line_no, line, parts,
+         {_trim('parts[1]')} AS owner_text,
+         list_filter(list_transform(string_split(coalesce(parts[2], ''), ','), lambda t: {_trim('t')}),
+                     lambda t: t <> '') AS toks
+  FROM adj_text
+),
+adj_status AS (
+  SELECT file, line_no, line, owner_text, toks,
+         CASE WHEN len(parts) <> 2 THEN 'field_count'
+              WHEN NOT {_valid('owner_text')}
+                   OR len(list_filter(toks, lambda t: NOT {_valid('t')})) > 0 THEN 'bad_id'
+         END AS reason
+  FROM adj_checked
+),
+edges AS (
+  SELECT DISTINCT {_value('owner_text')} AS user_id, {_value('tok')} AS friend_id
+  FROM (SELECT owner_text, unnest(toks) AS tok FROM adj_status WHERE reason IS NULL)
+)"""
+
+_PROFILES = f"""
+prof_text AS (
+  SELECT DISTINCT file, line_no, line, string_split(regexp_replace(line, '\\r$', ''), ',') AS f
+  FROM profile_lines
+),
+prof_rows AS (
+  SELECT file, line_no, line, len(f) AS n_fields, {_trim('f[1]')} AS id_text,
+         coalesce(f[2], '') AS first_name, coalesce(f[3], '') AS last_name,
+         coalesce(f[4], '') AS street, coalesce(f[5], '') AS city,
+         coalesce(f[6], '') AS state, coalesce(f[10], '') AS dob
+  FROM prof_text
+),
+profiles AS (
+  SELECT {_value('id_text')} AS user_id, first_name, last_name, street, city, state, dob
+  FROM prof_rows WHERE {_valid('id_text')}
+  QUALIFY row_number() OVER (PARTITION BY {_value('id_text')}
+          ORDER BY first_name DESC, last_name DESC, street DESC, city DESC, state DESC, dob DESC) = 1
+),
+ages AS (
+  SELECT user_id,
+         CASE WHEN regexp_full_match(y, '-?[0-9]+') THEN TRY_CAST(2018 - TRY_CAST(y AS INTEGER) AS INTEGER) END AS age
+  FROM (SELECT user_id, {_trim("string_split(dob, '/')[3]")} AS y FROM profiles)
+)"""
+
+_SHARED = """
+reciprocal AS (
+  SELECT e.user_id AS user_a, e.friend_id AS user_b
+  FROM edges e JOIN edges r ON r.user_id = e.friend_id AND r.friend_id = e.user_id
+  WHERE e.user_id < e.friend_id
+),
+shared AS (
+  SELECT user_a, user_b, x.friend_id
+  FROM reciprocal
+  JOIN edges x ON x.user_id = user_a
+  JOIN edges y ON y.user_id = user_b AND y.friend_id = x.friend_id
+),
+mutual AS (
+  SELECT user_a, user_b, list(friend_id ORDER BY friend_id) AS mutual_friends,
+         count(*) AS mutual_count
+  FROM shared GROUP BY user_a, user_b
+)"""
+
+_YOUNGEST = """
+friend_ages AS (
+  SELECT e.friend_id AS user_id, e.user_id AS friend_id, a.age AS friend_age
+  FROM edges e LEFT JOIN ages a ON a.user_id = e.user_id
+),
+per_user AS (
+  SELECT user_id, friend_id, friend_age FROM friend_ages
+  WHERE friend_age IS NOT NULL AND friend_age < 100
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY friend_age, friend_id) = 1
+),
+contacts AS (
+  SELECT user_id, first_name || ' ' || last_name AS name,
+         street || ', ' || city || ', ' || state AS address
+  FROM profiles
+),
+youngest AS (
+  SELECT coalesce(p.user_id, c.user_id) AS user_id, c.name, c.address, p.friend_id, p.friend_age
+  FROM per_user p FULL JOIN contacts c ON p.user_id = c.user_id
+)"""
+
+_DETAILS = """
+details AS (
+  SELECT s.user_a, s.user_b,
+         coalesce(list(p.first_name || ':' || p.state ORDER BY s.friend_id)
+                  FILTER (WHERE p.state <> ''), []) AS labels
+  FROM shared s LEFT JOIN profiles p ON p.user_id = s.friend_id
+  GROUP BY s.user_a, s.user_b
+)"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",".join(parts)
+
+
+READ_ADJACENCY_SQL = _with(_ADJ_LINES) + """
+SELECT user_id, list(friend_id ORDER BY friend_id) AS friends FROM edges GROUP BY user_id"""
+
+QUARANTINE_ADJACENCY_LINES_SQL = _with(_ADJ_LINES) + """
+SELECT file, line_no, line, reason FROM adj_status WHERE reason IS NOT NULL"""
+
+READ_PROFILES_SQL = _with(_PROFILES) + """
+SELECT user_id, first_name, last_name, street, city, state, dob FROM profiles"""
+
+QUARANTINE_PROFILE_LINES_SQL = _with(_PROFILES) + f"""
+SELECT file, line_no, line,
+       CASE WHEN NOT {_valid('id_text')} THEN 'bad_id'
+            WHEN n_fields < 10 THEN 'short' ELSE 'long' END AS reason
+FROM prof_rows WHERE NOT {_valid('id_text')} OR n_fields <> 10"""
+
+FRIEND_EDGES_SQL = _with(_ADJ_LINES) + """
+SELECT user_id, friend_id FROM edges"""
+
+CANONICAL_PAIRS_SQL = _with(_ADJ_LINES) + """
+SELECT user_id, friend_id, least(user_id, friend_id) AS user_a,
+       greatest(user_id, friend_id) AS user_b FROM edges"""
+
+RECIPROCAL_PAIRS_SQL = _with(_ADJ_LINES, _SHARED) + """,
+sets AS (SELECT user_id, list(friend_id ORDER BY friend_id) AS friends FROM edges GROUP BY user_id)
+SELECT r.user_a, r.user_b, sa.friends AS friends_a, sb.friends AS friends_b
+FROM reciprocal r JOIN sets sa ON sa.user_id = r.user_a JOIN sets sb ON sb.user_id = r.user_b"""
+
+INTERSECT_FRIEND_LISTS_SQL = _with(_ADJ_LINES, _SHARED) + """
+SELECT r.user_a, r.user_b, coalesce(m.mutual_friends, []) AS mutual_friends,
+       coalesce(m.mutual_count, 0) AS mutual_count
+FROM reciprocal r LEFT JOIN mutual m ON m.user_a = r.user_a AND m.user_b = r.user_b"""
+
+MUTUAL_FRIENDS_SQL = _with(_ADJ_LINES, _SHARED) + """
+SELECT user_a, user_b, mutual_friends, mutual_count FROM mutual"""
+
+TOP_MUTUAL_PAIRS_SQL = _with(_ADJ_LINES, _SHARED) + """
+SELECT CAST(row_number() OVER (ORDER BY mutual_count DESC, user_a, user_b) AS INTEGER) AS rank,
+       user_a, user_b, mutual_friends, mutual_count
+FROM mutual ORDER BY mutual_count DESC, user_a, user_b LIMIT 10"""
+
+MUTUAL_FRIENDS_REPORT_SQL = _with(_ADJ_LINES, _SHARED) + """
+SELECT user_a || ',' || user_b || chr(9) ||
+       list_aggr(list_transform(mutual_friends, lambda x: CAST(x AS VARCHAR) || ','), 'string_agg', '') AS line
+FROM mutual"""
+
+TOP_PAIRS_REPORT_SQL = _with(_ADJ_LINES, _SHARED) + """,
+top AS (
+  SELECT CAST(row_number() OVER (ORDER BY mutual_count DESC, user_a, user_b) AS INTEGER) AS rank, *
+  FROM mutual ORDER BY mutual_count DESC, user_a, user_b LIMIT 10
+)
+SELECT rank, 1 AS line_no, user_a || ',' || user_b || chr(9) || ':' || chr(9) ||
+       list_aggr(list_transform(mutual_friends, lambda x: CAST(x AS VARCHAR) || ','), 'string_agg', '') AS line
+FROM top
+UNION ALL
+SELECT rank, 2 AS line_no, chr(9) || mutual_count AS line FROM top"""
+
+MUTUAL_FRIENDS_TEXT_ORDER_SQL = _with(_ADJ_LINES, _SHARED) + """
+SELECT user_a, user_b,
+       row_number() OVER (ORDER BY CAST(user_a || ',' || user_b AS BLOB)) AS position
+FROM mutual"""
+
+PROFILE_AGES_SQL = _with(_PROFILES) + """
+SELECT user_id, age FROM ages"""
+
+PROFILE_CONTACTS_SQL = _with(_PROFILES) + """
+SELECT user_id, first_name || ' ' || last_name AS name,
+       street || ', ' || city || ', ' || state AS address FROM profiles"""
+
+FRIEND_AGES_SQL = _with(_ADJ_LINES, _PROFILES, _YOUNGEST) + """
+SELECT user_id, friend_id, friend_age FROM friend_ages"""
+
+YOUNGEST_FRIEND_PER_USER_SQL = _with(_ADJ_LINES, _PROFILES, _YOUNGEST) + """
+SELECT user_id, friend_id, friend_age FROM per_user"""
+
+YOUNGEST_WITH_CONTACTS_SQL = _with(_ADJ_LINES, _PROFILES, _YOUNGEST) + """
+SELECT user_id, name, address, friend_id, friend_age FROM youngest"""
+
+TOP_USERS_BY_YOUNGEST_FRIEND_SQL = _with(_ADJ_LINES, _PROFILES, _YOUNGEST) + """
+SELECT CAST(row_number() OVER (ORDER BY friend_age DESC, user_id) AS INTEGER) AS rank,
+       user_id, name, address, friend_id, friend_age
+FROM youngest WHERE name IS NOT NULL AND friend_age IS NOT NULL
+ORDER BY friend_age DESC, user_id LIMIT 10"""
+
+YOUNGEST_FRIEND_REPORT_SQL = _with(_ADJ_LINES, _PROFILES, _YOUNGEST) + """
+SELECT CAST(row_number() OVER (ORDER BY friend_age DESC, user_id) AS INTEGER) AS rank,
+       'User:' || chr(9) || user_id || chr(9) || 'UserName:' || chr(9) || name || chr(9) ||
+       'Address:' || chr(9) || address || chr(9) || 'Friend:' || chr(9) || friend_id || chr(9) ||
+       'Friend''s Age:' || chr(9) || friend_age AS line
+FROM youngest WHERE name IS NOT NULL AND friend_age IS NOT NULL
+ORDER BY friend_age DESC, user_id LIMIT 10"""
+
+ALL_PAIR_DETAILS_SQL = _with(_ADJ_LINES, _PROFILES, _SHARED, _DETAILS) + """
+SELECT user_a, user_b, labels FROM details"""
+
+PAIR_DETAILS_REPORT_SQL = _with(_ADJ_LINES, _PROFILES, _SHARED, _DETAILS) + """
+SELECT user_a, user_b, user_a || ',' || user_b || chr(9) || '[' || array_to_string(labels, ', ') || ']' AS line
+FROM details"""
+
+BATCH_PAIR_DETAILS_SQL = _with(_ADJ_LINES, _PROFILES, _SHARED, _DETAILS) + """
+SELECT q.request_id, q.requested_at,
+       CASE WHEN q.user2 IS NOT NULL THEN least(q.user1, q.user2) END AS user_a,
+       CASE WHEN q.user2 IS NOT NULL THEN greatest(q.user1, q.user2) END AS user_b,
+       d.user_a IS NOT NULL AS found, d.labels
+FROM pair_lookups q
+LEFT JOIN details d ON q.user2 IS NOT NULL
+     AND d.user_a = least(q.user1, q.user2) AND d.user_b = greatest(q.user1, q.user2)"""
+
+ONE_WAY_EDGES_SQL = _with(_ADJ_LINES) + """
+SELECT e.user_id, e.friend_id FROM edges e
+WHERE e.user_id <> e.friend_id
+  AND NOT EXISTS (SELECT 1 FROM edges r WHERE r.user_id = e.friend_id AND r.friend_id = e.user_id)"""
+
+DANGLING_FRIEND_REFERENCES_SQL = _with(_ADJ_LINES, _PROFILES) + """
+SELECT friend_id AS user_id, count(DISTINCT user_id) AS listed_by FROM edges
+WHERE friend_id NOT IN (SELECT user_id FROM profiles) GROUP BY friend_id"""
+
+USERS_WITHOUT_LISTS_SQL = _with(_ADJ_LINES, _PROFILES) + """
+SELECT p.user_id, (SELECT count(DISTINCT e.user_id) FROM edges e WHERE e.friend_id = p.user_id) AS listed_by
+FROM profiles p WHERE p.user_id NOT IN (SELECT user_id FROM edges)"""
+
+DUPLICATE_PROFILES_SQL = _with(_PROFILES) + f""",
+accepted AS (
+  SELECT {_value('id_text')} AS user_id, file, line_no, regexp_replace(line, '\\r$', '') AS text
+  FROM prof_rows WHERE {_valid('id_text')}
+)
+SELECT a.user_id, count(DISTINCT (a.file, a.line_no)) AS lines, count(DISTINCT a.text) AS distinct_lines,
+       any_value(p.first_name) AS first_name, any_value(p.street) AS street
+FROM accepted a JOIN profiles p ON p.user_id = a.user_id
+GROUP BY a.user_id HAVING count(DISTINCT a.text) >= 2"""
