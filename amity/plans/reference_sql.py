@@ -75,17 +75,18 @@ ages AS (
   FROM (SELECT user_id, {_trim("string_split(dob, '/')[3]")} AS y FROM profiles)
 )"""
 
-_SHARED = """
+def _shared_over(edges: str) -> str:
+    return f"""
 reciprocal AS (
   SELECT e.user_id AS user_a, e.friend_id AS user_b
-  FROM edges e JOIN edges r ON r.user_id = e.friend_id AND r.friend_id = e.user_id
+  FROM {edges} e JOIN {edges} r ON r.user_id = e.friend_id AND r.friend_id = e.user_id
   WHERE e.user_id < e.friend_id
 ),
 shared AS (
   SELECT user_a, user_b, x.friend_id
   FROM reciprocal
-  JOIN edges x ON x.user_id = user_a
-  JOIN edges y ON y.user_id = user_b AND y.friend_id = x.friend_id
+  JOIN {edges} x ON x.user_id = user_a
+  JOIN {edges} y ON y.user_id = user_b AND y.friend_id = x.friend_id
 ),
 mutual AS (
   SELECT user_a, user_b, list(friend_id ORDER BY friend_id) AS mutual_friends,
@@ -93,6 +94,9 @@ mutual AS (
   FROM shared GROUP BY user_a, user_b
 )"""
 
+
+_SHARED = _shared_over("edges")
+
 _YOUNGEST = """
 friend_ages AS (
   SELECT e.friend_id AS user_id, e.user_id AS friend_id, a.age AS friend_age
@@ -256,3 +260,178 @@ SELECT a.user_id, count(DISTINCT (a.file, a.line_no)) AS lines, count(DISTINCT a
        any_value(p.first_name) AS first_name, any_value(p.street) AS street
 FROM accepted a JOIN profiles p ON p.user_id = a.user_id
 GROUP BY a.user_id HAVING count(DISTINCT a.text) >= 2"""
+
+
+# -- graph statistics ---------------------------------------------------------------------
+
+_NBR = """
+nbr AS (
+  SELECT user_a AS user_id, user_b AS friend_id FROM reciprocal
+  UNION ALL SELECT user_b, user_a FROM reciprocal
+),
+tri AS (
+  SELECT a.user_id AS u, a.friend_id AS v, b.friend_id AS w
+  FROM nbr a JOIN nbr b ON b.user_id = a.friend_id
+  JOIN nbr c ON c.user_id = b.friend_id AND c.friend_id = a.user_id
+  WHERE a.user_id < a.friend_id AND a.friend_id < b.friend_id
+),
+tri_per_user AS (
+  SELECT d.user_id, d.degree, coalesce(t.c, 0) AS triangles
+  FROM (SELECT user_id, count(*) AS degree FROM nbr GROUP BY user_id) d
+  LEFT JOIN (SELECT x AS user_id, count(*) AS c FROM
+             (SELECT u AS x FROM tri UNION ALL SELECT v FROM tri UNION ALL SELECT w FROM tri)
+             GROUP BY x) t ON t.user_id = d.user_id
+),
+stats AS (
+  SELECT i.user_id, coalesce(o.c, 0) AS out_degree, coalesce(n.c, 0) AS in_degree,
+         coalesce(m.c, 0) AS mutual_degree
+  FROM (SELECT user_id FROM edges UNION SELECT friend_id FROM edges) i
+  LEFT JOIN (SELECT user_id, count(*) AS c FROM edges GROUP BY user_id) o ON o.user_id = i.user_id
+  LEFT JOIN (SELECT friend_id AS user_id, count(*) AS c FROM edges WHERE user_id <> friend_id
+             GROUP BY friend_id) n ON n.user_id = i.user_id
+  LEFT JOIN (SELECT user_id, count(*) AS c FROM nbr GROUP BY user_id) m ON m.user_id = i.user_id
+),
+two_step AS (
+  SELECT a.user_id, b.friend_id AS other_id, count(*) AS via
+  FROM nbr a JOIN nbr b ON b.user_id = a.friend_id
+  WHERE b.friend_id <> a.user_id GROUP BY a.user_id, b.friend_id
+)"""
+
+_GRAPH = _with(_ADJ_LINES, _SHARED, _NBR)
+
+DEGREE_STATS_SQL = _GRAPH + """
+SELECT user_id, out_degree, in_degree, mutual_degree FROM stats"""
+
+DEGREE_DISTRIBUTION_SQL = _GRAPH + """
+SELECT kind, degree, count(*) AS users FROM (
+  SELECT 'out' AS kind, out_degree AS degree FROM stats
+  UNION ALL SELECT 'in', in_degree FROM stats
+  UNION ALL SELECT 'mutual', mutual_degree FROM stats)
+GROUP BY kind, degree"""
+
+TOP_LISTED_USERS_SQL = _GRAPH + """
+SELECT CAST(row_number() OVER (ORDER BY in_degree DESC, user_id) AS INTEGER) AS rank, user_id, in_degree
+FROM stats ORDER BY in_degree DESC, user_id LIMIT 10"""
+
+TRIANGLE_COUNT_PER_USER_SQL = _GRAPH + """
+SELECT user_id, triangles FROM tri_per_user"""
+
+GLOBAL_TRIANGLE_COUNT_SQL = _GRAPH + """
+SELECT (SELECT count(*) FROM tri) AS triangles, (SELECT count(*) FROM reciprocal) AS mutual_pairs"""
+
+CLUSTERING_COEFFICIENT_SQL = _GRAPH + """
+SELECT user_id, degree, 2.0 * triangles / (degree * (degree - 1)) AS coefficient
+FROM tri_per_user WHERE degree >= 2"""
+
+JACCARD_SIMILARITY_SQL = _GRAPH + """,
+deg AS (SELECT user_id, count(*) AS d FROM edges GROUP BY user_id)
+SELECT r.user_a, r.user_b, coalesce(m.mutual_count, 0) AS shared,
+       da.d + db.d - coalesce(m.mutual_count, 0) AS combined,
+       CAST(coalesce(m.mutual_count, 0) AS DOUBLE) / (da.d + db.d - coalesce(m.mutual_count, 0)) AS jaccard
+FROM reciprocal r LEFT JOIN mutual m ON m.user_a = r.user_a AND m.user_b = r.user_b
+JOIN deg da ON da.user_id = r.user_a JOIN deg db ON db.user_id = r.user_b"""
+
+FRIENDS_OF_FRIENDS_COUNT_SQL = _GRAPH + """
+SELECT d.user_id, coalesce(f.c, 0) AS fof_count
+FROM (SELECT DISTINCT user_id FROM nbr) d
+LEFT JOIN (SELECT t.user_id, count(*) AS c FROM two_step t
+           WHERE NOT EXISTS (SELECT 1 FROM nbr n WHERE n.user_id = t.user_id AND n.friend_id = t.other_id)
+           GROUP BY t.user_id) f ON f.user_id = d.user_id"""
+
+FRIEND_RECOMMENDATIONS_SQL = _GRAPH + """,
+cand AS (
+  SELECT t.user_id, t.other_id AS candidate_id, t.via AS mutual_count FROM two_step t
+  WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.user_id = t.user_id AND e.friend_id = t.other_id)
+    AND NOT EXISTS (SELECT 1 FROM nbr n WHERE n.user_id = t.user_id AND n.friend_id = t.other_id)
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, candidate_id, mutual_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY mutual_count DESC, candidate_id) AS rank
+  FROM cand) WHERE rank <= 10"""
+
+BEST_FRIEND_PER_USER_SQL = _GRAPH + """
+SELECT user_id, other AS best_friend_id, mutual_count FROM (
+  SELECT user_a AS user_id, user_b AS other, mutual_count FROM mutual
+  UNION ALL SELECT user_b, user_a, mutual_count FROM mutual)
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY mutual_count DESC, other) = 1"""
+
+_PEOPLE = _with(_ADJ_LINES, _PROFILES, _SHARED, _NBR)
+
+AGE_DISTRIBUTION_BY_STATE_SQL = _with(_PROFILES) + """
+SELECT p.state, count(*) AS users, count(a.age) AS aged_users, min(a.age) AS min_age,
+       max(a.age) AS max_age, avg(a.age) AS avg_age
+FROM profiles p JOIN ages a ON a.user_id = p.user_id
+WHERE p.state <> '' GROUP BY p.state"""
+
+FRIEND_AGE_GAP_PER_USER_SQL = _PEOPLE + """
+SELECT n.user_id, count(*) AS friends_with_age, avg(abs(au.age - av.age)) AS avg_age_gap
+FROM nbr n JOIN ages au ON au.user_id = n.user_id JOIN ages av ON av.user_id = n.friend_id
+WHERE au.age IS NOT NULL AND av.age IS NOT NULL GROUP BY n.user_id"""
+
+CROSS_STATE_FRIENDSHIPS_SQL = _PEOPLE + """
+SELECT least(pa.state, pb.state) AS state_1, greatest(pa.state, pb.state) AS state_2, count(*) AS pairs
+FROM reciprocal r JOIN profiles pa ON pa.user_id = r.user_a JOIN profiles pb ON pb.user_id = r.user_b
+WHERE pa.state <> '' AND pb.state <> '' GROUP BY 1, 2"""
+
+
+# -- change log -----------------------------------------------------------------------------
+
+_CHANGES = f"""
+ev AS (
+  SELECT DISTINCT event_id, user_id, friend_id, action, event_time, ingest_time FROM friendship_changes
+),
+ev_checked AS (
+  SELECT *, CASE WHEN action IS NULL OR lower({_trim('action')}) NOT IN ('add', 'remove') THEN 'bad_action'
+                 WHEN friend_id IS NULL THEN 'null_friend'
+                 WHEN friend_id = user_id THEN 'self' END AS reason
+  FROM ev
+),
+clean AS (
+  SELECT event_id, user_id, friend_id, lower({_trim('action')}) AS action, event_time, ingest_time
+  FROM ev_checked WHERE reason IS NULL
+),
+latest AS (
+  SELECT user_id, friend_id, action FROM clean
+  QUALIFY row_number() OVER (PARTITION BY user_id, friend_id ORDER BY event_time DESC, event_id DESC) = 1
+),
+cur AS (
+  SELECT user_id, friend_id FROM edges e
+  WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.user_id = e.user_id AND l.friend_id = e.friend_id)
+  UNION SELECT user_id, friend_id FROM latest WHERE action = 'add'
+)"""
+
+CLEAN_FRIENDSHIP_CHANGES_SQL = _with(_ADJ_LINES, _CHANGES) + """
+SELECT event_id, user_id, friend_id, action, event_time, ingest_time FROM clean"""
+
+FRIENDSHIP_CHANGE_QUARANTINE_SQL = _with(_ADJ_LINES, _CHANGES) + """
+SELECT event_id, user_id, friend_id, action, reason FROM ev_checked WHERE reason IS NOT NULL"""
+
+LATE_FRIENDSHIP_CHANGES_SQL = _with(_ADJ_LINES, _CHANGES) + """
+SELECT event_id, user_id, event_time, ingest_time,
+       (epoch_us(ingest_time) - epoch_us(event_time)) // 1000000 AS lateness_seconds
+FROM clean WHERE epoch_us(ingest_time) - epoch_us(event_time) > CAST(48 AS BIGINT) * 3600 * 1000000"""
+
+APPLY_FRIENDSHIP_CHANGES_SQL = _with(_ADJ_LINES, _CHANGES) + """
+SELECT user_id, list(friend_id ORDER BY friend_id) AS friends FROM cur GROUP BY user_id"""
+
+CURRENT_MUTUAL_FRIENDS_SQL = _with(_ADJ_LINES, _CHANGES, _shared_over("cur")) + """
+SELECT user_a, user_b, mutual_friends, mutual_count FROM mutual"""
+
+WRITE_ADJACENCY_TEXT_SQL = _with(_ADJ_LINES, _CHANGES) + """
+SELECT user_id, user_id || chr(9) || string_agg(CAST(friend_id AS VARCHAR), ',' ORDER BY friend_id) AS line
+FROM cur GROUP BY user_id"""
+
+TRIANGLE_CLOSING_ADDS_SQL = _with(_ADJ_LINES, _SHARED, _NBR, _CHANGES) + """,
+adds AS (
+  SELECT a.event_id, CAST(a.event_time AS DATE) AS day,
+         NOT EXISTS (SELECT 1 FROM edges e WHERE e.user_id = a.user_id AND e.friend_id = a.friend_id)
+         AND EXISTS (SELECT 1 FROM two_step t WHERE t.user_id = a.user_id AND t.other_id = a.friend_id)
+         AS closes
+  FROM clean a WHERE a.action = 'add'
+)
+SELECT day, count(*) AS adds, count(*) FILTER (WHERE closes) AS closing_adds,
+       CAST(count(*) FILTER (WHERE closes) AS DOUBLE) / count(*) AS closing_share
+FROM adds GROUP BY day"""
+
+WRITE_FRIEND_AGES_TEXT_SQL = _with(_ADJ_LINES, _PROFILES, _YOUNGEST) + """
+SELECT user_id || chr(9) || friend_id || chr(9) || coalesce(CAST(friend_age AS VARCHAR), '') AS line
+FROM friend_ages"""
