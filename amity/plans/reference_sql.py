@@ -435,3 +435,11 @@ FROM adds GROUP BY day"""
 WRITE_FRIEND_AGES_TEXT_SQL = _with(_ADJ_LINES, _PROFILES, _YOUNGEST) + """
 SELECT user_id || chr(9) || friend_id || chr(9) || coalesce(CAST(friend_age AS VARCHAR), '') AS line
 FROM friend_ages"""
+
+DAILY_FRIENDSHIP_ACTIVITY_SQL = _with(_ADJ_LINES, _CHANGES) + """
+SELECT CAST(event_time AS DATE) AS day,
+       count(*) FILTER (WHERE action = 'add') AS adds,
+       count(*) FILTER (WHERE action = 'remove') AS removes,
+       count(DISTINCT user_id) AS active_users
+FROM clean WHERE epoch_us(ingest_time) - epoch_us(event_time) <= CAST(48 AS BIGINT) * 3600 * 1000000
+GROUP BY 1"""

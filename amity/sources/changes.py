@@ -75,3 +75,13 @@ def late_friendship_changes(clean: DataFrame,
             .select("event_id", "user_id", "event_time", "ingest_time",
                     lateness_seconds(F.col("event_time"), F.col("ingest_time"))
                     .alias("lateness_seconds")))
+
+
+#: Schema of the friendship change log, for streaming file sources.
+CHANGES_SCHEMA = (
+    "event_id BIGINT, user_id BIGINT, friend_id BIGINT, action STRING, "
+    "event_time TIMESTAMP, ingest_time TIMESTAMP, device STRING, note STRING")
+
+#: Schema of the pair lookup requests, for streaming file sources.
+PAIR_LOOKUPS_SCHEMA = (
+    "request_id BIGINT, user1 BIGINT, user2 BIGINT, requested_at TIMESTAMP, channel STRING")
