@@ -1,4 +1,11 @@
-"""The parsed inputs every job starts from."""
+"""The parsed inputs every job starts from.
+
+Parsing raw text is the most CPU-heavy step, and most jobs use the parsed edges
+several times (degrees, expansion, probes). ``edges`` and ``profiles`` therefore
+parse once and checkpoint the result to the session's checkpoint folder: later
+stages read the compact parsed table, and a lost executor recovers it from shared
+storage instead of re-parsing text.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +16,18 @@ from amity.sources import tables
 from amity.sources.adjacency import adjacency_edges, friend_sets
 from amity.sources.changes import clean_friendship_changes
 from amity.sources.profiles import read_profiles
+from amity.session import checkpoint_root
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct listings ``(user_id, friend_id)`` parsed from the adjacency lines."""
-    return adjacency_edges(tables.adjacency_lines(spark, data_dir))
+    return materialized(adjacency_edges(tables.adjacency_lines(spark, data_dir)))
 
 
 def sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +37,7 @@ def sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per user id."""
-    return read_profiles(tables.profile_lines(spark, data_dir))
+    return materialized(read_profiles(tables.profile_lines(spark, data_dir)))
 
 
 def mutual_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,4 +47,4 @@ def mutual_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The de-duplicated, clean change log."""
-    return clean_friendship_changes(tables.friendship_changes(spark, data_dir))
+    return materialized(clean_friendship_changes(tables.friendship_changes(spark, data_dir)))

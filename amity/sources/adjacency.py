@@ -21,31 +21,47 @@ through a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.functions.ids import drop_final_cr, id_value, is_valid_id, strip_ws
+from amity.sources.tables import spread
 
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_ID = "bad_id"
 
 
+#: A friend list whose comma-separated tokens are all blank or ASCII digits, each
+#: possibly padded with characters up to U+0020. Possessive quantifiers over
+#: disjoint classes keep the match linear on 26 KB hub lines.
+_DIGIT_LIST = r"^[\x00-\x20]*+[0-9]*+[\x00-\x20]*+(?:,[\x00-\x20]*+[0-9]*+[\x00-\x20]*+)*+\z"
+#: Nineteen or more significant digits: the only tokens that may exceed 2^63-1.
+_LONG_TOKEN = r"[1-9][0-9]{18}"
+
+
+def _tokens(list_text: Column) -> Column:
+    return F.filter(F.transform(F.split(list_text, ",", -1), strip_ws), lambda t: F.length(t) > 0)
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
-    """Add ``owner_text``, ``tokens`` (trimmed, non-blank) and ``reason`` (null if used)."""
+    """Add ``owner_text``, ``list_text`` and ``reason`` (null when the line is used).
+
+    The common case is checked with one regular expression over the whole list; only
+    lines holding a very long token check each token's range.
+    """
     body = F.expr("trim(TRAILING '\t' FROM _line_nocr)")
     fields = F.split(body, "\t", -1)
-    owner_text = strip_ws(F.get(fields, 0))
-    tokens = F.filter(
-        F.transform(F.split(F.coalesce(F.get(fields, 1), F.lit("")), ",", -1), strip_ws),
-        lambda t: F.length(t) > 0)
     df = (lines
           .withColumn("_line_nocr", drop_final_cr(F.col("line")))
           .withColumn("_fields", fields)
-          .withColumn("owner_text", owner_text)
-          .withColumn("tokens", tokens))
-    ids_ok = is_valid_id(F.col("owner_text")) & F.forall("tokens", is_valid_id)
+          .withColumn("owner_text", strip_ws(F.get(F.col("_fields"), 0)))
+          .withColumn("list_text", F.coalesce(F.get(F.col("_fields"), 1), F.lit(""))))
+    list_text = F.col("list_text")
+    tokens_ok = list_text.rlike(_DIGIT_LIST) & F.when(
+        list_text.rlike(_LONG_TOKEN), F.forall(_tokens(list_text), is_valid_id)
+    ).otherwise(F.lit(True))
     reason = (F.when(F.size("_fields") != 2, F.lit(REASON_FIELD_COUNT))
-              .when(~ids_ok, F.lit(REASON_BAD_ID)))
+              .when(~(is_valid_id(F.col("owner_text")) & tokens_ok), F.lit(REASON_BAD_ID)))
     return df.withColumn("reason", reason).drop("_line_nocr", "_fields")
 
 
@@ -56,12 +72,13 @@ def adjacency_edges(lines: DataFrame) -> DataFrame:
     aggregates partially before its shuffle, which is keyed by the whole pair, so a
     hub owner's rows spread over all partitions.
     """
-    parsed = _parsed(lines.select("line")).where(F.col("reason").isNull())
-    return (parsed
-            .select(id_value(F.col("owner_text")).alias("user_id"),
-                    F.explode("tokens").alias("_token"))
-            .select("user_id", id_value(F.col("_token")).alias("friend_id"))
-            .distinct())
+    parsed = _parsed(spread(lines.select("line"))).where(F.col("reason").isNull())
+    tokens = (parsed
+              .select(id_value(F.col("owner_text")).alias("user_id"),
+                      F.explode(F.split("list_text", ",", -1)).alias("_token"))
+              .select("user_id", strip_ws(F.col("_token")).alias("_token"))
+              .where(F.length("_token") > 0))
+    return tokens.select("user_id", id_value(F.col("_token")).alias("friend_id")).distinct()
 
 
 def friend_sets(edges: DataFrame) -> DataFrame:

@@ -16,6 +16,19 @@ FRIENDSHIP_CHANGES = "friendship_changes"
 PAIR_LOOKUPS = "pair_lookups"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cores when a scan yields fewer partitions than cores.
+
+    A small table stored as one row group is read by one task; parsing its text
+    would then use one core. Large inputs already scan in many partitions and are
+    returned untouched, so no extra shuffle of raw text happens at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
