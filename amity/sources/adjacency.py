@@ -113,7 +113,7 @@ def adjacency_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
     The text source has the fixed one-string-column schema; the file path comes from
     the scan's metadata. Line numbers are not tracked for text input (null).
     """
-    return (spark.read.text(path)
+    return (spark.read.option("lineSep", "\n").text(path)
             .select(F.col("_metadata.file_path").alias("file"),
                     F.lit(None).cast("bigint").alias("line_no"),
                     F.col("value").alias("line")))

@@ -103,3 +103,11 @@ def profile_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("file"),
                     F.lit(None).cast("bigint").alias("line_no"),
                     F.col("value").alias("line")))
+
+
+def profiles_from_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One profile per id from user-data export files, with the line rules of
+    ``read_profiles`` (lines split at line feeds; a final carriage return dropped)."""
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("value").alias("line")))
+    return read_profiles(lines)
