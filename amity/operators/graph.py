@@ -33,6 +33,29 @@ def canonical_pairs(edges: DataFrame) -> DataFrame:
         F.greatest("user_id", "friend_id").alias("user_b"))
 
 
+def reverse_edges(edges: DataFrame) -> DataFrame:
+    """Swap the endpoints of every listing; other columns are carried along."""
+    others = [c for c in edges.columns if c not in ("user_id", "friend_id")]
+    return edges.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"),
+                        *others)
+
+
+def select_pair(mutual: DataFrame, user1: int, user2: int) -> DataFrame:
+    """The row of one pair, ids given in either order (numeric order); none if absent."""
+    a, b = min(user1, user2), max(user1, user2)
+    return mutual.where((F.col("user_a") == a) & (F.col("user_b") == b))
+
+
+def drop_empty_pairs(mutual: DataFrame) -> DataFrame:
+    """Pairs that share at least one friend."""
+    return mutual.where(F.size("mutual_friends") > 0)
+
+
+def mutual_counts(mutual: DataFrame) -> DataFrame:
+    """Add ``mutual_count``, the number of shared friends of each pair."""
+    return mutual.withColumn("mutual_count", F.size("mutual_friends").cast("bigint"))
+
+
 def out_degrees(edges: DataFrame) -> DataFrame:
     """``(user_id, degree)``: the size of each owner's set (a self-listing counts)."""
     return edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amity.functions.ids import strip_ws
+from amity.operators.graph import reverse_edges
 
 #: Ages are counted as of this year, never from the clock.
 DEFAULT_AS_OF_YEAR = 2018
@@ -62,10 +63,8 @@ def friend_ages(edges: DataFrame, ages: DataFrame) -> DataFrame:
     the owner has no profile or an unusable birth date.
     """
     owner_age = ages.select(F.col("user_id"), F.col("age").alias("friend_age"))
-    return (edges.join(owner_age, "user_id", "left")
-            .select(F.col("friend_id").alias("user_id"),
-                    F.col("user_id").alias("friend_id"),
-                    "friend_age"))
+    return reverse_edges(edges.join(owner_age, "user_id", "left")).select(
+        "user_id", "friend_id", "friend_age")
 
 
 def youngest_friend_per_user(friend_age_rows: DataFrame,
@@ -96,6 +95,14 @@ def complete_users(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("name").isNotNull() & F.col("friend_age").isNotNull())
 
 
+def mutual_friend_profiles(shared_rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each shared friend ``(user_a, user_b, friend_id)`` with that friend's first name,
+    city and state (nulls when the friend has no profile)."""
+    p = profiles.select(F.col("user_id").alias("friend_id"), "first_name", "city", "state")
+    return shared_rows.join(p, "friend_id", "left").select(
+        "user_a", "user_b", "friend_id", "first_name", "city", "state")
+
+
 def friend_labels(shared_rows: DataFrame, profiles: DataFrame, place: str = "state") -> DataFrame:
     """Label each pair's shared friends as ``first_name:place`` and collect them per pair.
 
@@ -105,11 +112,9 @@ def friend_labels(shared_rows: DataFrame, profiles: DataFrame, place: str = "sta
     """
     if place not in ("state", "city"):
         raise ValueError("place must be 'state' or 'city'")
-    labels = profiles.select(
-        F.col("user_id").alias("friend_id"),
-        F.when(F.col(place) != "", F.concat(F.col("first_name"), F.lit(":"), F.col(place)))
-        .alias("_label"))
-    joined = shared_rows.join(labels, "friend_id", "left")
+    joined = mutual_friend_profiles(shared_rows, profiles).withColumn(
+        "_label",
+        F.when(F.col(place) != "", F.concat(F.col("first_name"), F.lit(":"), F.col(place))))
     entry = F.when(F.col("_label").isNotNull(), F.struct("friend_id", "_label"))
     return (joined.groupBy("user_a", "user_b")
             .agg(F.sort_array(F.collect_list(entry)).alias("_entries"))

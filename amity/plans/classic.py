@@ -35,7 +35,7 @@ def intersect_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_pairs_from_mutual(mutual: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` pairs with the longest shared lists (ties: lower ids first)."""
     if "mutual_count" not in mutual.columns:
-        mutual = mutual.withColumn("mutual_count", F.size("mutual_friends").cast("bigint"))
+        mutual = graph.mutual_counts(mutual)
     order = [F.col("mutual_count").desc(), F.col("user_a").asc(), F.col("user_b").asc()]
     return ranking.top_k(mutual, order, k).select(
         "rank", "user_a", "user_b", "mutual_friends", "mutual_count")
@@ -127,8 +127,7 @@ def mutual_friend_details(spark: SparkSession, data_dir: str, user1: int, user2:
 def details_from_saved_mutual(mutual: DataFrame, profiles: DataFrame, user1: int, user2: int,
                               place: str = "state") -> DataFrame:
     """The same answer from a saved mutual-friends result instead of adjacency lines."""
-    a, b = min(user1, user2), max(user1, user2)
-    row = mutual.where((F.col("user_a") == a) & (F.col("user_b") == b) & (F.lit(a) != F.lit(b)))
+    row = graph.select_pair(mutual, user1, user2).where(F.lit(user1 != user2))
     rows = row.select("user_a", "user_b", F.explode("mutual_friends").alias("friend_id"))
     return prof.friend_labels(rows, profiles, place)
 

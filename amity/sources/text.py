@@ -49,6 +49,13 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists",
     out.write.mode(mode).text(path)
 
 
+def write_table(df: DataFrame, path: str, single_file: bool = False,
+                mode: str = "errorifexists", files: int | None = None) -> None:
+    """Write every column of ``df`` as tab-separated text lines (nulls as empty fields)."""
+    write_lines(df.select(tab_line(*[F.col(c) for c in df.columns]).alias("line")), path,
+                mode=mode, single_file=single_file, files=files)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every part file in a folder, as ``line``."""
     return spark.read.text(path).select(F.col("value").alias("line"))

@@ -223,3 +223,15 @@ def test_command_line_usage_and_existing_output(spark, scratch_dir):
     os.makedirs(out)
     with pytest.raises(Exception, match="already exists"):
         cli.run(["mutual-friends", adj, out])
+
+
+def test_youngest_table_round_trip(spark, scratch_dir):
+    p = profiles_of(spark, PROFILES)
+    young = prof.youngest_friend_per_user(
+        prof.friend_ages(edges_of(spark, ADJACENCY), prof.profile_ages(p)))
+    rows = prof.youngest_with_contacts(young, prof.profile_contacts(p))
+    folder = os.path.join(scratch_dir, "youngest")
+    text.write_table(rows, folder, files=2)
+    back = text.read_tab_table(spark, folder, text.YOUNGEST_SCHEMA)
+    # Empty text fields read back as null, so compare with nulls for missing sides.
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
