@@ -31,7 +31,7 @@ REASON_SHORT = "short"
 REASON_LONG = "long"
 
 
-def _split_fields(lines: DataFrame) -> DataFrame:
+def split_fields(lines: DataFrame) -> DataFrame:
     parts = F.split(drop_final_cr(F.col("line")), ",", -1)
     cols = {name: F.coalesce(F.get(parts, idx), F.lit(""))
             for idx, name in enumerate(CSV_FIELDS) if name == "id" or name in PROFILE_FIELDS}
@@ -39,12 +39,12 @@ def _split_fields(lines: DataFrame) -> DataFrame:
                         *[c.alias(n) for n, c in cols.items()])
 
 
-def _with_id(df: DataFrame) -> DataFrame:
+def with_user_id(df: DataFrame) -> DataFrame:
     id_text = strip_ws(F.col("id"))
     return df.withColumn("id_ok", is_valid_id(id_text)).withColumn("user_id", id_value(id_text))
 
 
-def _one_row_per_id(rows: DataFrame) -> DataFrame:
+def one_row_per_id(rows: DataFrame) -> DataFrame:
     # max over a struct compares field by field: the greatest line wins. The
     # aggregate is partial before the shuffle, so repeated ids collapse map-side.
     best = F.max(F.struct(*[F.col(c) for c in PROFILE_FIELDS])).alias("best")
@@ -59,13 +59,13 @@ def read_profiles(lines: DataFrame) -> DataFrame:
     never null). Re-read copies of a line need no de-duplication: they cannot change
     which line is greatest.
     """
-    rows = _with_id(_split_fields(lines.select("line"))).where("id_ok")
-    return _one_row_per_id(rows)
+    rows = with_user_id(split_fields(lines.select("line"))).where("id_ok")
+    return one_row_per_id(rows)
 
 
 def quarantine_profile_lines(lines: DataFrame) -> DataFrame:
     """Lines dropped or read only partly: ``bad_id``, ``short`` (< 10 fields), ``long`` (> 10)."""
-    df = _with_id(_split_fields(lines))
+    df = with_user_id(split_fields(lines))
     reason = (F.when(~F.col("id_ok"), F.lit(REASON_BAD_ID))
               .when(F.col("n_fields") < 10, F.lit(REASON_SHORT))
               .when(F.col("n_fields") > 10, F.lit(REASON_LONG)))
@@ -94,7 +94,7 @@ def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
            .option("ignoreTrailingWhiteSpace", "false")
            .csv(path))
     rows = raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CSV_FIELDS])
-    return _one_row_per_id(_with_id(rows).where("id_ok"))
+    return one_row_per_id(with_user_id(rows).where("id_ok"))
 
 
 def profile_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
