@@ -8,6 +8,8 @@
 Inputs are folders (or files) of export text: adjacency lines, user-data CSV lines
 and saved mutual-friends reports. Each job writes its report lines to a new output
 folder and refuses one that exists. Missing arguments are a usage error (exit 2).
+Jobs that read adjacency text take ``--quarantine DIR`` to keep the lines they skip
+(tab-separated file, line and reason).
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     m = sub.add_parser("mutual-friends", help="shared friends of every reciprocal pair")
     m.add_argument("adjacency")
     m.add_argument("output")
+    m.add_argument("--quarantine", help="folder for adjacency lines that are not used")
     t = sub.add_parser("top-pairs", help="the ten pairs sharing the most friends")
     t.add_argument("mutual_report", help="a saved mutual-friends report folder")
     t.add_argument("output")
@@ -43,15 +46,24 @@ def _parser() -> argparse.ArgumentParser:
     y.add_argument("adjacency")
     y.add_argument("profiles")
     y.add_argument("output")
+    y.add_argument("--quarantine", help="folder for adjacency lines that are not used")
     p.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     return p
 
 
+def _adjacency_edges(spark, path: str, quarantine: str | None):
+    lines = adjacency.adjacency_lines_from_text(spark, path)
+    if quarantine:
+        text.write_table(adjacency.quarantine_adjacency_lines(lines)
+                         .select("file", "line", "reason"), quarantine)
+    return adjacency.adjacency_edges(lines)
+
+
 def run(argv: list[str]) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(args.master, f"amity-{args.job}")
     if args.job == "mutual-friends":
-        edges = adjacency.adjacency_edges(adjacency.adjacency_lines_from_text(spark, args.adjacency))
+        edges = _adjacency_edges(spark, args.adjacency, args.quarantine)
         m = graph.mutual_friends(edges)
         lines = m.select(reports.mutual_friends_line(F.col("user_a"), F.col("user_b"),
                                                      F.col("mutual_friends")))
@@ -67,7 +79,7 @@ def run(argv: list[str]) -> int:
         text.write_lines(d.select(reports.pair_details_line(
             F.col("user_a"), F.col("user_b"), F.col("labels"))), args.output)
     else:
-        edges = adjacency.adjacency_edges(adjacency.adjacency_lines_from_text(spark, args.adjacency))
+        edges = _adjacency_edges(spark, args.adjacency, args.quarantine)
         people = prof_src.profiles_from_text_lines(spark, args.profiles)
         ages = prof.profile_ages(people)
         young = prof.youngest_friend_per_user(prof.friend_ages(edges, ages))
