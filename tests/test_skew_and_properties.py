@@ -84,6 +84,20 @@ def test_hub_triangles_and_recommendations_match_brute_force(spark):
         assert r["mutual_count"] == len(nbr[u] & nbr[v])
 
 
+def test_hub_friends_of_friends_use_heavy_masks(spark):
+    from amity.operators import two_step
+    lists = hub_graph(n=200, seed=11)
+    e = adjacency.adjacency_edges(lines_df(spark, as_lines(lists)))
+    n = graph.mutual_graph(e)
+    nbr = brute.mutual_neighbors(lists)
+    expected = {u: len({w for v in nbr[u] for w in nbr[v]} - nbr[u] - {u}) for u in nbr}
+    heavy = [r["user_id"] for r in two_step.heavy_users(n, threshold=5).collect()]
+    assert heavy[0] == HUB and len(heavy) > 1
+    for threshold in (None, 20, 5):
+        got = dict(metrics.friends_of_friends_count(n, threshold=threshold).collect())
+        assert got == expected
+
+
 graphs = st.dictionaries(st.integers(1, 12), st.sets(st.integers(1, 12), max_size=6),
                          min_size=2, max_size=12)
 
