@@ -59,3 +59,32 @@ def text_key_positions(df: DataFrame, key_cols: list[str], position_col: str = "
             .withColumn(position_col,
                         (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
             .drop("_key", "_pid", "_mid", "_first", "_offset"))
+
+
+def positions_within(df: DataFrame, group_col: str, order_col: str,
+                     position_col: str = "position", partitions: int | None = None) -> DataFrame:
+    """Add the 1-based position of each row within its group, ordered by ``order_col``.
+
+    Like ``text_key_positions`` but per group, and without a window over a whole
+    group: rows are range-partitioned on (group, order), each partition counts its
+    rows per group, and offsets from earlier partitions are added (a table of at most
+    partitions x groups rows).
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (df.repartitionByRange(n_parts, group_col, order_col)
+                .sortWithinPartitions(group_col, order_col)
+                .withColumn("_pid", F.spark_partition_id())
+                .withColumn("_mid", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
+    sizes = numbered.groupBy("_pid", group_col).agg(F.count(F.lit(1)).alias("_n"),
+                                                    F.min("_mid").alias("_first"))
+    offsets = sizes.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(
+            Window.partitionBy(group_col).orderBy("_pid")
+            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (numbered.join(offsets.select("_pid", group_col, "_first", "_offset"),
+                          ["_pid", group_col])
+            .withColumn(position_col,
+                        (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
+            .drop("_pid", "_mid", "_first", "_offset"))

@@ -77,6 +77,8 @@ def test_hub_triangles_and_recommendations_match_brute_force(spark):
     per_user = {r[0]: r[2] for r in metrics.triangles_per_user(n).collect()}
     expected = {u: sum(1 for v in nbr[u] for w in nbr[u] if v < w and w in nbr[v]) for u in nbr}
     assert per_user == expected
+    assert {tuple(r) for r in metrics.friend_recommendations(e, n).collect()} == {
+        tuple(r) for r in metrics.friend_recommendations(e, n, hub_aware=True).collect()}
     recs = metrics.friend_recommendations(e, n).collect()
     for r in recs:
         u, v = r["user_id"], r["candidate_id"]
@@ -98,6 +100,26 @@ def test_hub_friends_of_friends_use_heavy_masks(spark):
         assert got == expected
 
 
+def test_hub_recommendations_use_heavy_masks(spark):
+    lists = hub_graph(n=200, seed=5)
+    e = adjacency.adjacency_edges(lines_df(spark, as_lines(lists)))
+    n = graph.mutual_graph(e)
+    nbr = brute.mutual_neighbors(lists)
+    expected = set()
+    for u in nbr:
+        counts = {}
+        for v in nbr[u]:
+            for w in nbr[v]:
+                if w != u and w not in lists.get(u, ()) and w not in nbr[u]:
+                    counts[w] = counts.get(w, 0) + 1
+        best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        expected |= {(u, i + 1, w, c) for i, (w, c) in enumerate(best)}
+    for threshold in (None, 20, 5):
+        got = {tuple(r) for r in metrics.friend_recommendations(
+            e, n, hub_aware=True, threshold=threshold).collect()}
+        assert got == expected
+
+
 graphs = st.dictionaries(st.integers(1, 12), st.sets(st.integers(1, 12), max_size=6),
                          min_size=2, max_size=12)
 
