@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the batch jobs, used as an independent check.
+"""DuckDB SQL for the batch jobs, used by the tests as an independent check.
 
 Each constant is one complete query over the raw tables registered as views under
 their own names (``adjacency_lines``, ``profile_lines``, ``friendship_changes``,

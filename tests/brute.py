@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations of the graph algorithms, for small test graphs."""
+"""Plain-Python implementations of the graph algorithms, for checking small test graphs."""
 
 from __future__ import annotations
 
