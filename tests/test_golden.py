@@ -237,3 +237,15 @@ def test_youngest_table_round_trip(spark, scratch_dir):
     back = text.read_tab_table(spark, folder, text.YOUNGEST_SCHEMA)
     # Empty text fields read back as null, so compare with nulls for missing sides.
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
+
+
+def test_csv_reader_agrees_with_line_parser(spark, odd, scratch_dir):
+    from amity.plans import parsing
+    from amity.sources import tables
+    lines = [r["line"] for r in tables.profile_lines(spark, odd).orderBy("file", "line_no").collect()]
+    folder = os.path.join(scratch_dir, "userdata")
+    _write(folder, "part-0.csv", lines)
+    from_csv = prof_src.read_profiles_csv(spark, folder)
+    from_lines = parsing.read_profiles(spark, odd)
+    assert sorted(map(tuple, from_csv.collect()), key=repr) == sorted(
+        map(tuple, from_lines.collect()), key=repr)
