@@ -249,3 +249,12 @@ def test_csv_reader_agrees_with_line_parser(spark, odd, scratch_dir):
     from_lines = parsing.read_profiles(spark, odd)
     assert sorted(map(tuple, from_csv.collect()), key=repr) == sorted(
         map(tuple, from_lines.collect()), key=repr)
+
+
+def test_friend_ages_export_refuses_existing_folder(spark, odd, scratch_dir):
+    from amity.plans import exports
+    out = os.path.join(scratch_dir, "ages")
+    first = exports.write_friend_ages_text(spark, odd, output=out).count()
+    with pytest.raises(Exception, match="already exists"):
+        exports.write_friend_ages_text(spark, odd, output=out)
+    assert exports.write_friend_ages_text(spark, odd, output=out, mode="overwrite").count() == first
