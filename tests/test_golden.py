@@ -258,3 +258,14 @@ def test_friend_ages_export_refuses_existing_folder(spark, odd, scratch_dir):
     with pytest.raises(Exception, match="already exists"):
         exports.write_friend_ages_text(spark, odd, output=out)
     assert exports.write_friend_ages_text(spark, odd, output=out, mode="overwrite").count() == first
+
+
+def test_adjacency_export_reads_back_to_current_sets(spark, odd, scratch_dir):
+    from amity.plans import changes, exports
+    out = os.path.join(scratch_dir, "adjacency")
+    written = exports.write_adjacency_text(spark, odd, output=out)
+    back = adjacency.read_adjacency(written.select(
+        F.lit("export").alias("file"), F.lit(None).cast("bigint").alias("line_no"), "line"))
+    expected = changes.apply_friendship_changes(spark, odd)
+    assert sorted((r[0], tuple(r[1])) for r in back.collect()) == sorted(
+        (r[0], tuple(r[1])) for r in expected.collect())
