@@ -269,3 +269,12 @@ def test_adjacency_export_reads_back_to_current_sets(spark, odd, scratch_dir):
     expected = changes.apply_friendship_changes(spark, odd)
     assert sorted((r[0], tuple(r[1])) for r in back.collect()) == sorted(
         (r[0], tuple(r[1])) for r in expected.collect())
+
+
+def test_one_pair_details_equal_the_all_pairs_row(spark, odd):
+    everything = classic.all_pair_details(spark, odd)
+    sample = everything.orderBy(F.xxhash64("user_a", "user_b")).limit(4).collect()
+    assert sample
+    for row in sample:
+        got = classic.mutual_friend_details(spark, odd, row["user_b"], row["user_a"]).collect()
+        assert [tuple(r) for r in got] == [tuple(row)]
