@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.llm import packing, quality_cascade, simhash, token_records
+from amity.llm import (license_scan, mixing, packing, quality_cascade, simhash, token_records, topk_search,
+                       toxicity, warc)
 from amity.llm.tokens import tokenizer_path
 from amity.sources.tables import load_table
 
@@ -43,3 +44,44 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_cascade.run_cascade(
         load_table(spark, data_dir, "documents", "doc_id", "text"),
         measures=("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned from the labels of four fifths of the ids.
+
+    ``held_out`` marks the documents of the other fifth, whose labels were not used.
+    """
+    docs = load_table(spark, data_dir, "documents", "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = load_table(spark, data_dir, "labels", "doc_id", "toxic").where(~held_out)
+    scored = toxicity.score(docs, toxicity.train(docs, labels), score_col="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices found in every document."""
+    return license_scan.scan_licenses(load_table(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives, looked up by URL through the index and read back."""
+    pages = load_table(spark, data_dir, "pages", "page_id", "url", "html")
+    index = warc.write_index(warc.write_archives(pages))
+    return warc.read_captures(index, pages.select("url")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector id."""
+    return topk_search.top_k_neighbours(load_table(spark, data_dir, "embeddings", "vec_id", "embedding"),
+                                        F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most even mix of sources in which no source is read more than twice.
+
+    One row per reading of a document, with its place in the mix.
+    """
+    docs = load_table(spark, data_dir, "documents", "doc_id", "source", "text")
+    return mixing.mix_sources(docs, max_passes=2.0).select("doc_id", "source", "pass", "position")
