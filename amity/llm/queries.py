@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.llm import (license_scan, mixing, packing, quality_cascade, simhash, token_records, topk_search,
+from amity.llm import (license_scan, mixing, packing, quality_cascade, simhash, suffix_dedup, token_records, topk_search,
                        toxicity, warc)
 from amity.llm.tokens import tokenizer_path
 from amity.sources.tables import load_table
@@ -85,3 +85,9 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = load_table(spark, data_dir, "documents", "doc_id", "source", "text")
     return mixing.mix_sources(docs, max_passes=2.0).select("doc_id", "source", "pass", "position")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that stand earlier."""
+    cut = suffix_dedup.remove_repeats(load_table(spark, data_dir, "documents", "doc_id", "text"), length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
