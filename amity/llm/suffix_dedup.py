@@ -28,6 +28,7 @@ from amity.session import checkpoint_root
 LENGTH = 100
 _GRAM = 24  # bytes of the short strings that are hashed
 _SLICE = 1 << 18
+_SORT_BYTES = 1 << 20
 _NO_ID = -(1 << 63)
 
 
@@ -41,6 +42,12 @@ def _named(*columns: np.ndarray) -> np.ndarray:
     return np.unique(name, return_inverse=True)[1]
 
 
+def _below(names: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """How many of ``names`` are smaller than each asked name; both are small and not negative."""
+    counts = np.bincount(names, minlength=int(asked.max(initial=0)) + 1)
+    return (np.cumsum(counts) - counts)[asked]
+
+
 def prefix_ranks(symbols: np.ndarray, depth: int) -> np.ndarray:
     """A rank per position that orders suffixes by at least their first ``depth`` symbols.
 
@@ -66,12 +73,10 @@ def prefix_ranks(symbols: np.ndarray, depth: int) -> np.ndarray:
     rest = np.arange(0, n, 3)
     near = _named(s[:n], rank[1:n + 1])
     far = _named(s[:n], s[1:n + 1], rank[2:n + 2])
-    near_rest, far_rest, sorted_names = np.sort(near[rest]), np.sort(far[rest]), np.sort(names)
     result = np.zeros(n, dtype=np.int64)
-    result[rest] = (np.searchsorted(near_rest, near[rest]) + np.searchsorted(np.sort(near[ones]), near[rest])
-                    + np.searchsorted(np.sort(far[twos]), far[rest]))
-    result[ones] = np.searchsorted(sorted_names, rank[ones]) + np.searchsorted(near_rest, near[ones])
-    result[twos] = np.searchsorted(sorted_names, rank[twos]) + np.searchsorted(far_rest, far[twos])
+    result[rest] = (_below(near[rest], near[rest]) + _below(near[ones], near[rest]) + _below(far[twos], far[rest]))
+    result[ones] = _below(names, rank[ones]) + _below(near[rest], near[ones])
+    result[twos] = _below(names, rank[twos]) + _below(far[rest], far[twos])
     return result
 
 
@@ -231,25 +236,41 @@ def later_windows(places: list[tuple[int, int, int]], stretches: list[bytes],
             yield int(kept[owner[x]]), int(offset[x]), int(offset[y - 1]) + 1
 
 
+def _sorted_together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], list[bytes]]]:
+    """Places and stretches of whole keys, about ``_SORT_BYTES`` of text at a time.
+
+    Equal prefixes have equal keys, so no match is lost between two such portions.
+    """
+    places: list[tuple] = []
+    stretches: list[bytes] = []
+    size, last = 0, None
+    for batch in batches:
+        columns = (batch.column(i).fill_null(_NO_ID).to_pylist() for i in (1, 2, 3))
+        for key, place, stretch in zip(batch.column(0).to_pylist(), zip(*columns), batch.column(4).to_pylist()):
+            if size >= _SORT_BYTES and key != last:
+                yield places, stretches
+                places, stretches, size = [], [], 0
+            places.append(place)
+            stretches.append(stretch)
+            size, last = size + len(stretch), key
+    if stretches:
+        yield places, stretches
+
+
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     """``(row, spans)``: for each text with repeats the byte ranges to remove, sorted and merged."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, stretches = [], []
-        for batch in batches:
-            places += zip(*(batch.column(i).fill_null(_NO_ID).to_pylist() for i in (1, 2, 3)))
-            stretches += batch.column(4).to_pylist()
-        if not stretches:
-            return
-        found = [(*places[i], a, b) for i, a, b in later_windows(places, stretches, length)]
-        if found:
-            doc_id, text_hash, start, a, b = (np.array(c, dtype=np.int64) for c in zip(*found))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_id, mask=doc_id == _NO_ID), pa.array(text_hash), pa.array(start + a),
-                 pa.array(start + b + length - 1)], names=["doc_id", "text_hash", "first", "end"])
+        for places, stretches in _sorted_together(batches):
+            found = [(*places[i], a, b) for i, a, b in later_windows(places, stretches, length)]
+            if found:
+                doc_id, text_hash, start, a, b = (np.array(c, dtype=np.int64) for c in zip(*found))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc_id, mask=doc_id == _NO_ID), pa.array(text_hash), pa.array(start + a),
+                     pa.array(start + b + length - 1)], names=["doc_id", "text_hash", "first", "end"])
 
     keys = _repeated_keys(_keys(rows, length)).groupBy("row").agg(F.collect_set("key").alias("keys"))
     stretches = _stretches(rows.join(keys, "row"), length)
-    ranges = stretches.repartition("key").mapInArrow(find, f"{_ROW}, first bigint, end bigint")
+    ranges = stretches.repartition("key").sortWithinPartitions("key").mapInArrow(find, f"{_ROW}, first bigint, end bigint")
     return ranges.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
 
