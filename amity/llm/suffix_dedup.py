@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amity.session import checkpoint_root
 
 LENGTH = 100
 _GRAM = 24  # bytes of the short strings that are hashed
@@ -139,9 +138,6 @@ def text_keys(text: bytes, length: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-_ROW = "doc_id bigint, text_hash bigint"
-
-
 def _keys(rows: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,11 +168,11 @@ def _repeated_keys(keys: DataFrame) -> DataFrame:
 
 
 def _stretches(rows: DataFrame, length: int) -> DataFrame:
-    """``(key, doc_id, text_hash, start, stretch)``: the windows of each repeated key, run by run."""
+    """``(key, doc_id, row, start, stretch)``: the windows of each repeated key, run by run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            for doc_id, text_hash, text, keys in zip(*(batch.column(i) for i in range(4))):
+            for doc_id, row, text, keys in zip(*(batch.column(i) for i in range(4))):
                 known, data = np.sort(keys.values.to_numpy()), text.as_buffer().to_pybytes()
                 for at, part in _slices(data, length):
                     windows = _window_keys(part, length)[1].view(np.int64)
@@ -186,15 +182,15 @@ def _stretches(rows: DataFrame, length: int) -> DataFrame:
                     place = np.minimum(np.searchsorted(known, key), len(known) - 1)
                     for i in np.flatnonzero(known[place] == key).tolist():
                         a, b = at + int(first[i]), at + int(last[i])
-                        out.append((int(key[i]), doc_id.as_py(), text_hash.as_py(), a, data[a:b + length - 1]))
+                        out.append((int(key[i]), doc_id.as_py(), row.as_py(), a, data[a:b + length - 1]))
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), (
                         pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                    names=["key", "doc_id", "text_hash", "start", "stretch"])
+                    names=["key", "doc_id", "row", "start", "stretch"])
 
-    return rows.select("doc_id", "text_hash", F.col("text").cast("binary"), "keys").mapInArrow(
-        run, f"key bigint, {_ROW}, start bigint, stretch binary")
+    return rows.select("doc_id", "row", F.col("text").cast("binary"), "keys").mapInArrow(
+        run, "key bigint, doc_id bigint, row bigint, start bigint, stretch binary")
 
 
 def later_windows(places: list[tuple[int, int, int]], stretches: list[bytes],
@@ -257,21 +253,29 @@ def _sorted_together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[t
         yield places, stretches
 
 
-def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
-    """``(row, spans)``: for each text with repeats the byte ranges to remove, sorted and merged."""
+def repeated_spans(keyed: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
+    """``(_row, spans)``: the byte ranges to remove from each text that has any.
+
+    ``keyed`` has ``_row``, a hash of id and text, besides its id and text.
+    """
+    doc_id = F.col(id_col).cast("bigint").alias("doc_id")
+    text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for places, stretches in _sorted_together(batches):
-            found = [(*places[i], a, b) for i, a, b in later_windows(places, stretches, length)]
+            found = [(*places[i][1:], a, b) for i, a, b in later_windows(places, stretches, length)]
             if found:
-                doc_id, text_hash, start, a, b = (np.array(c, dtype=np.int64) for c in zip(*found))
+                row, start, a, b = (np.array(c, dtype=np.int64) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_id, mask=doc_id == _NO_ID), pa.array(text_hash), pa.array(start + a),
-                     pa.array(start + b + length - 1)], names=["doc_id", "text_hash", "first", "end"])
+                    [pa.array(row), pa.array(start + a), pa.array(start + b + length - 1)],
+                    names=["row", "first", "end"])
 
-    keys = _repeated_keys(_keys(rows, length)).groupBy("row").agg(F.collect_set("key").alias("keys"))
-    stretches = _stretches(rows.join(keys, "row"), length)
-    ranges = stretches.repartition("key").sortWithinPartitions("key").mapInArrow(find, f"{_ROW}, first bigint, end bigint")
-    return ranges.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+    keys = (_repeated_keys(_keys(keyed.select(F.col("_row").alias("row"), text), length))
+            .groupBy(F.col("row").alias("_row")).agg(F.collect_set("key").alias("keys")))
+    stretches = _stretches(keyed.join(keys, "_row").select(F.col("_row").alias("row"), doc_id, text, "keys"), length)
+    ranges = stretches.repartition("key").sortWithinPartitions("key").mapInArrow(
+        find, "row bigint, first bigint, end bigint")
+    return ranges.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
 
 def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int]:
@@ -290,20 +294,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                    text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that stay.
 
-    Documents are ordered by id, those without one first, then by a hash of their text.
+    Documents are ordered by id, those without one first, then by a hash.
     Null texts are empty; texts shorter than ``length`` never change. Rows that repeat both
     id and text count as one document and get the same result. A cut may fall inside a
     character, so ``kept`` is binary.
     """
     if length < 2 * _GRAM:
         raise ValueError(f"length must be at least {2 * _GRAM}")
-    checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"),
-                       F.xxhash64(F.col(id_col).cast("bigint"), text).alias("row"), text.alias("text"))
-    spans = repeated_spans(rows, length).select(
-        F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("doc_id").isNull().alias("_no_id"),
-        F.col("text_hash").alias("_hash"), "spans").checkpoint(eager=True)
+    # Both joins deal the same rows by the same hash, so Spark can move the texts once.
+    keyed = docs.withColumn("_row", F.xxhash64(F.col(id_col).cast("bigint"), text))
+    spans = repeated_spans(keyed, length, id_col, text_col)
 
     @F.arrow_udf("n_removed bigint, n_spans bigint, kept binary")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -313,10 +314,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         return pa.StructArray.from_arrays([pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
                                            pa.array(kept, pa.binary())], names=["n_removed", "n_spans", "kept"])
 
-    keyed = docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("bigint"), F.lit(0)),
-                              "_no_id": F.col(id_col).isNull(), "_hash": F.xxhash64(text)})
-    joined = keyed.join(spans, ["_id", "_no_id", "_hash"], "left").withColumn(
-        "_cut", cut(text.cast("binary"), F.col("spans")))
+    joined = keyed.join(spans, "_row", "left").withColumn("_cut", cut(text.cast("binary"), F.col("spans")))
     return joined.select(*(docs[c] for c in docs.columns), F.octet_length(text).cast("bigint").alias("n_bytes"),
                          "_cut.n_removed", "_cut.n_spans", "_cut.kept")
 
