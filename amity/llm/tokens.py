@@ -11,16 +11,19 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Stretches kept per worker before the cache starts afresh; bounds a worker's memory.
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 1_600_000
 #: Unicode white space, for regular expressions.
 _SPACE = r"[\x09-\x0d \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_ID = attrgetter("id")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -44,6 +47,7 @@ class Encoder:
         shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = [b for b in range(256) if b not in shown]
         self.as_shown = {b: 256 + i for i, b in enumerate(hidden)}
+        self.shown_space = chr(self.as_shown[0x20])
         self.known: dict[str, bytes] = {}
 
     def ask(self, piece: str) -> bytes:
@@ -53,10 +57,13 @@ class Encoder:
         """
         letters = piece[1:] if piece[0] == " " else piece
         if letters.isalpha() and max(letters) < "\u0100":
-            plain = piece.lower() if self.drops_space else piece
-            plain = plain.encode().decode("latin-1").translate(self.as_shown)
-            return np.array([t.id for t in self.model.tokenize(plain)], dtype="<u4").tobytes()
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            plain = letters.lower() if self.drops_space else letters
+            if not plain.isascii():
+                plain = plain.encode().decode("latin-1").translate(self.as_shown)
+            if letters is not piece and not self.drops_space:
+                plain = self.shown_space + plain
+            return array("I", map(_ID, self.model.tokenize(plain))).tobytes()
+        return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
     def ids(self, piece: str) -> bytes:
         """The ids of a stretch, from the cache where it has been met."""
@@ -95,7 +102,11 @@ class Encoder:
         offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         words = lists.flatten().dictionary_encode()
         codes = words.indices.to_numpy().astype(np.int64)
-        pool = [self.ids(self.lead + w) for w in words.dictionary.to_pylist()]
+        unique = [self.lead + w for w in words.dictionary.to_pylist()] if self.lead else words.dictionary.to_pylist()
+        pool = list(map(self.known.get, unique))
+        for i, found in enumerate(pool):
+            if found is None:
+                pool[i] = self.ids(unique[i])
         if self.lead:  # a text's first stretch has no space before it
             heads = [self.ids(w) for w in lists.flatten().take(pa.array(offsets[:-1])).to_pylist()]
             codes[offsets[:-1]] = np.arange(len(pool), len(pool) + len(heads))
