@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from amity.llm.columns import as_given, set_aside
 from amity.session import checkpoint_root
 
 
@@ -86,8 +87,9 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_passes
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
+    own, (source_col, id_col, text_col) = set_aside(docs, source_col, id_col, text_col)
     place = F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed))
-    sized = (count_words(docs.select(source_col, id_col, text_col), text_col, "_n")
+    sized = (count_words(own.select(source_col, id_col, text_col), text_col, "_n")
              .select(F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("_source"),
                      F.col(source_col).isNull().alias("_unnamed"), place.alias("_place"), "_n")
              .checkpoint(eager=True))
@@ -129,9 +131,11 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_passes
     again = F.coalesce((rank < F.col("_end")) | ((rank == F.col("_end")) & (F.col("_place") <= F.col("_cut"))), F.lit(False))
     spread = F.pmod(F.shiftright("_place", 20), F.lit(1 << 20)) / F.lit(float(1 << 20))
     # One row per source, as above, so sending the plan to every task is safe.
-    return (docs.withColumns({"_source": F.coalesce(F.col(source_col).cast("string"), F.lit("")),
+    return (own.withColumns({"_source": F.coalesce(F.col(source_col).cast("string"), F.lit("")),
                               "_unnamed": F.col(source_col).isNull(), "_place": place})
             .join(F.broadcast(plan), source)
             .withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("_full") - 1 + again.cast("int"))))
-            .withColumn("position", (F.col("pass") + (block_rank(F.col("pass")) + spread) / blocks) / F.col("_passes"))
-            .select(*(docs[c] for c in docs.columns), "pass", "position"))
+            # Blocks differ a little in size, so the last pass may end just past its share.
+            .withColumn("position", F.least(F.lit(1.0), (
+                F.col("pass") + (block_rank(F.col("pass")) + spread) / blocks) / F.col("_passes")))
+            .select(*as_given(docs), "pass", "position"))

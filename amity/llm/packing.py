@@ -2,9 +2,9 @@
 
 Items are spread over partitions and packed there by best-fit decreasing. Dual-feasible
 functions give a lower bound on the number of sequences any packing of a partition's
-items needs; a partition that meets its bound is certified and closed. Partitions with a
-gap exchange the documents of their unfilled sequences: those are dealt anew over fewer
-partitions and packed again, as long as that saves sequences.
+items needs; a partition that meets its bound is certified. Partitions with a gap exchange
+the documents of all their unfilled sequences, certified ones only those of their emptiest:
+these are dealt anew over fewer partitions and packed again, as long as that saves any.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from amity.llm.columns import as_given, set_aside
 from amity.llm.tokens import encoder
 from amity.session import checkpoint_root
 
@@ -98,7 +99,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return where, offset, used
 
 
-_PACKED = "row bigint, length bigint, part bigint, slot bigint, offset bigint, gap bigint, room bigint"
+_PACKED = "row bigint, length bigint, part bigint, slot bigint, offset bigint, open boolean"
 
 
 def _pack_parts(items: DataFrame, capacity: int) -> DataFrame:
@@ -106,7 +107,10 @@ def _pack_parts(items: DataFrame, capacity: int) -> DataFrame:
         lengths = group["length"].to_numpy()
         slot, offset, used = best_fit_decreasing(lengths, capacity)
         room = capacity - np.bincount(slot, weights=lengths, minlength=used).astype(np.int64)
-        return group.assign(slot=slot, offset=offset, gap=used - lower_bound(lengths, capacity), room=room[slot])
+        # A certified part still offers its emptiest sequence: others may have room for it.
+        certified = used == lower_bound(lengths, capacity)
+        offered = (room > 0) & ((not certified) | (np.arange(used) == room.argmax()))
+        return group.assign(slot=slot, offset=offset, open=offered[slot])
 
     return items.groupBy("part").applyInPandas(
         lambda g: pack(g[["row", "length", "part"]]), _PACKED)
@@ -123,8 +127,9 @@ def pack_sequences(items: DataFrame, capacity: int = CAPACITY, part_items: int =
     ``part_items`` items are packed together, whatever their keys, so a task stays small.
     """
     checkpoint_root(items.sparkSession)
-    items = items.withColumn("row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    todo = items.select("row", F.col("length").cast("bigint").alias("length"))
+    own, (length,) = set_aside(items, "length")
+    own = own.withColumn("row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    todo = own.select("row", F.col(length).cast("bigint").alias("length"))
     closed: list[DataFrame] = []
     standing, layer = None, 0
     while True:
@@ -135,13 +140,13 @@ def pack_sequences(items: DataFrame, capacity: int = CAPACITY, part_items: int =
         if standing is not None and _sequences(packed) >= _sequences(standing):
             closed.append(standing)  # the exchange saved nothing
             break
-        if packed.where("gap > 0").select("part").distinct().count() < 2:
+        if packed.where("open").select("part").distinct().count() < 2:
             closed.append(packed)
             break
-        closed.append(packed.where("gap = 0 or room = 0"))
-        standing = packed.where("gap > 0 and room > 0")
+        closed.append(packed.where("not open"))
+        standing = packed.where("open")
         todo, layer = standing.select("row", "length"), layer + 1
     number = (F.col("layer").cast("bigint") * (1 << 24) + F.col("part")) * (1 << 32) + F.col("slot")
     placed = reduce(DataFrame.unionByName, closed).select(
         "row", number.alias("sequence_id"), "offset")
-    return items.join(placed, "row").drop("row")
+    return own.join(placed, "row").select(*as_given(items), "sequence_id", "offset")

@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from amity.llm.columns import as_given, set_aside
 from amity.operators.components import component_roots
 from amity.session import checkpoint_root
 
@@ -151,8 +152,8 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 2)
               .select(F.coalesce("row.doc_id", F.lit(0)).alias("_row_id"),
                       F.col("row.last").alias("_row_unnamed"), F.col("row.text_hash").alias("_row_hash")))
     row = ["_row_id", "_row_unnamed", "_row_hash"]
-    keyed = docs.withColumns({"_row_id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)),
-                              "_row_unnamed": F.col("doc_id").isNull(),
-                              "_row_hash": F.xxhash64("text")})
+    own, (doc_id, text) = set_aside(docs, "doc_id", "text")
+    keyed = own.withColumns({"_row_id": F.coalesce(F.col(doc_id).cast("bigint"), F.lit(0)),
+                             "_row_unnamed": F.col(doc_id).isNull(), "_row_hash": F.xxhash64(text)})
     return (keyed.join(chosen.checkpoint(eager=True), row, "left_semi")
-            .dropDuplicates(row).drop(*row))
+            .dropDuplicates(row).select(as_given(docs)))

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from amity.llm.columns import as_given, set_aside
 
 LENGTH = 100
 _GRAM = 24  # bytes of the short strings that are hashed
@@ -301,9 +302,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     """
     if length < 2 * _GRAM:
         raise ValueError(f"length must be at least {2 * _GRAM}")
+    own, (own_id, own_text) = set_aside(docs, id_col, text_col)
+    return _cut_rows(own, length, own_id, own_text).select(
+        *as_given(docs), F.octet_length(F.coalesce(own_text, F.lit(""))).cast("bigint").alias("n_bytes"),
+        "_cut.n_removed", "_cut.n_spans", "_cut.kept")
+
+
+def _cut_rows(own: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
+    """``own`` with ``_cut``: bytes removed, runs removed, and the bytes that stay."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     # Both joins deal the same rows by the same hash, so Spark can move the texts once.
-    keyed = docs.withColumn("_row", F.xxhash64(F.col(id_col).cast("bigint"), text))
+    keyed = own.withColumn("_row", F.xxhash64(F.col(id_col).cast("bigint"), text))
     spans = repeated_spans(keyed, length, id_col, text_col)
 
     @F.arrow_udf("n_removed bigint, n_spans bigint, kept binary")
@@ -314,9 +323,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         return pa.StructArray.from_arrays([pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
                                            pa.array(kept, pa.binary())], names=["n_removed", "n_spans", "kept"])
 
-    joined = keyed.join(spans, "_row", "left").withColumn("_cut", cut(text.cast("binary"), F.col("spans")))
-    return joined.select(*(docs[c] for c in docs.columns), F.octet_length(text).cast("bigint").alias("n_bytes"),
-                         "_cut.n_removed", "_cut.n_spans", "_cut.kept")
+    return keyed.join(spans, "_row", "left").withColumn("_cut", cut(text.cast("binary"), F.col("spans")))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -329,9 +336,12 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def decoded(kept: pa.Array) -> pa.Array:
         return pa.array([k.as_buffer().to_pybytes().decode("utf-8", "ignore") for k in kept], pa.string())
 
-    cut = remove_repeats(docs, length).where("n_removed = 0 or octet_length(kept) > 0")
-    changed = cut.withColumn("text", F.when(F.col("n_removed") > 0, decoded("kept")).otherwise(F.col("text")))
+    own, (doc_id, text) = set_aside(docs, "doc_id", "text")
+    cut = _cut_rows(own, length, doc_id, text).where("_cut.n_removed = 0 or octet_length(_cut.kept) > 0")
+    was_cut = F.col("_cut.n_removed") > 0
+    changed = cut.withColumn(text, F.when(was_cut, decoded("_cut.kept")).otherwise(F.col(text)))
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(
-            F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return changed.select(*docs.columns)
+        _, (n_chars,) = set_aside(docs, "n_chars")
+        changed = changed.withColumn(n_chars, F.when(
+            was_cut, F.length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col(n_chars)))
+    return changed.select(as_given(docs))

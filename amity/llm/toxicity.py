@@ -20,6 +20,8 @@ import zstandard as zstd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from amity.llm.columns import as_given, set_aside
+
 WINDOW_BYTES = 512
 LEVEL = 6
 _MARKS = b".,;:!?|\"'()[]*#$%&"
@@ -148,4 +150,5 @@ def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text",
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text") -> DataFrame:
     """The documents that score below 0.5, with their columns."""
-    return score(docs, model, text_col, "_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    own, (text,) = set_aside(docs, text_col)
+    return score(own, model, text, "_toxicity").where("_toxicity < 0.5").select(as_given(docs))
