@@ -9,7 +9,8 @@ Inputs are folders (or files) of export text: adjacency lines, user-data CSV lin
 and saved mutual-friends reports. Each job writes its report lines to a new output
 folder and refuses one that exists. Missing arguments are a usage error (exit 2).
 Jobs that read adjacency text take ``--quarantine DIR`` to keep the lines they skip
-(tab-separated file, line and reason).
+(tab-separated file, reason and line; a line may hold tabs of its own), and jobs that
+read user data take ``--profile-quarantine DIR`` for lines dropped or read only partly.
 """
 
 from __future__ import annotations
@@ -42,11 +43,13 @@ def _parser() -> argparse.ArgumentParser:
     d.add_argument("output")
     d.add_argument("user1", type=int)
     d.add_argument("user2", type=int)
+    d.add_argument("--profile-quarantine", help="folder for user-data lines not fully read")
     y = sub.add_parser("youngest-friends", help="ten users whose youngest friend is oldest")
     y.add_argument("adjacency")
     y.add_argument("profiles")
     y.add_argument("output")
     y.add_argument("--quarantine", help="folder for adjacency lines that are not used")
+    y.add_argument("--profile-quarantine", help="folder for user-data lines not fully read")
     p.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     return p
 
@@ -55,10 +58,17 @@ def _adjacency_edges(spark, path: str, quarantine: str | None):
     lines = adjacency.adjacency_lines_from_text(spark, path)
     if quarantine:
         text.write_table(adjacency.quarantine_adjacency_lines(lines)
-                         .select("file", "line", "reason"), quarantine)
+                         .select("file", "reason", "line"), quarantine)
     return adjacency.adjacency_edges(lines)
 
 
+def _people(spark, path: str, quarantine: str | None):
+    if quarantine:
+        bad = prof_src.quarantine_profile_lines(prof_src.profile_lines_from_text(spark, path))
+        text.write_table(bad.select("file", "reason", "line"), quarantine)
+    return prof_src.profiles_from_text_lines(spark, path)
+
+
 def run(argv: list[str]) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(args.master, f"amity-{args.job}")
@@ -74,13 +84,13 @@ def run(argv: list[str]) -> int:
         text.write_lines(lines, args.output, single_file=True)
     elif args.job == "pair-details":
         mutual = text.read_mutual_friends_text(spark, args.mutual_report)
-        people = prof_src.profiles_from_text_lines(spark, args.profiles)
+        people = _people(spark, args.profiles, args.profile_quarantine)
         d = classic.details_from_saved_mutual(mutual, people, args.user1, args.user2)
         text.write_lines(d.select(reports.pair_details_line(
             F.col("user_a"), F.col("user_b"), F.col("labels"))), args.output)
     else:
         edges = _adjacency_edges(spark, args.adjacency, args.quarantine)
-        people = prof_src.profiles_from_text_lines(spark, args.profiles)
+        people = _people(spark, args.profiles, args.profile_quarantine)
         ages = prof.profile_ages(people)
         young = prof.youngest_friend_per_user(prof.friend_ages(edges, ages))
         rows = prof.complete_users(prof.youngest_with_contacts(young, prof.profile_contacts(people)))

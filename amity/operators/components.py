@@ -15,19 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amity.session import checkpoint_root
-
-
-def _saved(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from amity.session import saved
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to the smallest node it sees, itself included."""
     both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
     both = both.select(F.col("high").alias("node"), F.col("low").alias("other"))
-    least = _saved(both.groupBy("node").agg(F.min("other").alias("least"))
+    least = saved(both.groupBy("node").agg(F.min("other").alias("least"))
                    .select("node", F.least("node", "least").alias("least")))
     return (both.where("other > node").join(least, "node")
             .select(F.col("other").alias("high"), F.col("least").alias("low")).distinct())
@@ -35,7 +30,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours, and the node itself, to the smallest of them."""
-    least = _saved(links.groupBy("high").agg(F.min("low").alias("least")))
+    least = saved(links.groupBy("high").agg(F.min("low").alias("least")))
     rewired = (links.join(least, "high").where("low <> least")
                .select(F.col("low").alias("high"), F.col("least").alias("low")))
     return rewired.unionByName(least.select("high", F.col("least").alias("low"))).distinct()
@@ -48,12 +43,12 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     ends = links.select(F.col(left).alias("a"), F.col(right).alias("b")).where(
         "a is not null and b is not null")
-    ends = _saved(ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    ends = saved(ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
                   .distinct())
     state = ends.where("high <> low")
     seen = None
     while True:
-        state = _saved(_small_star(_saved(_large_star(state))))
+        state = saved(_small_star(saved(_large_star(state))))
         # An order-free summary of the links; equal summaries mean nothing moved.
         now = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")),
                         F.sum(F.col("low").cast("decimal(38,0)"))).first()

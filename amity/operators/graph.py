@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from amity.session import saved
+
 
 def friend_edges(adjacency: DataFrame) -> DataFrame:
     """Unnest friend sets ``(user_id, friends)`` into one row per listing."""
@@ -63,7 +65,8 @@ def out_degrees(edges: DataFrame) -> DataFrame:
 
 def with_owner_degree(edges: DataFrame) -> DataFrame:
     """Attach the owner's out-degree to each edge as ``owner_degree``."""
-    deg = out_degrees(edges).withColumnRenamed("degree", "owner_degree")
+    # Saved first: then both sides of the join can be split where one owner is very frequent.
+    deg = saved(out_degrees(edges).withColumnRenamed("degree", "owner_degree"))
     return edges.join(deg, "user_id")
 
 
@@ -167,7 +170,7 @@ def mutual_graph(edges: DataFrame) -> DataFrame:
 
 def undirected_pairs_with_degree(mutual_edges: DataFrame) -> DataFrame:
     """Unordered mutual pairs ``(user_a < user_b, degree_a, degree_b)`` with mutual degrees."""
-    deg = out_degrees(mutual_edges)
+    deg = saved(out_degrees(mutual_edges))
     da = deg.select(F.col("user_id").alias("user_a"), F.col("degree").alias("degree_a"))
     db = deg.select(F.col("user_id").alias("user_b"), F.col("degree").alias("degree_b"))
     pairs = mutual_edges.where(F.col("user_id") < F.col("friend_id")).select(

@@ -16,6 +16,8 @@ from amity.functions import reports
 from amity.operators import graph, profiles as prof, ranking
 from amity.plans import inputs
 from amity.sources import tables
+from amity.sources.adjacency import adjacency_edges
+from amity.sources.profiles import read_profiles
 
 TOP_K = 10
 
@@ -102,7 +104,7 @@ def details_of_pairs(requested: DataFrame, edges: DataFrame, profiles: DataFrame
     back = edges.select(F.col("friend_id").alias("user_a"), F.col("user_id").alias("user_b"))
     recip = (pairs.join(fwd, ["user_a", "user_b"], "left_semi")
              .join(back, ["user_a", "user_b"], "left_semi"))
-    deg = graph.out_degrees(edges)
+    deg = inputs.materialized(graph.out_degrees(edges))
     recip = (recip.join(deg.select(F.col("user_id").alias("user_a"),
                                    F.col("degree").alias("degree_a")), "user_a")
              .join(deg.select(F.col("user_id").alias("user_b"),
@@ -119,9 +121,10 @@ def mutual_friend_details(spark: SparkSession, data_dir: str, user1: int, user2:
     requested = spark.createDataFrame([(a, b)], "user_a bigint, user_b bigint")
     if a == b:
         requested = requested.where(F.lit(False))
-    # Only the two owners' lists matter; the filter runs right after the parse.
-    e = inputs.edges(spark, data_dir).where(F.col("user_id").isin(a, b))
-    return details_of_pairs(requested, e, inputs.profiles(spark, data_dir), place)
+    # Only the two owners' lists matter, so no others are written; profiles are read once.
+    e = inputs.materialized(adjacency_edges(tables.adjacency_lines(spark, data_dir))
+                            .where(F.col("user_id").isin(a, b)))
+    return details_of_pairs(requested, e, read_profiles(tables.profile_lines(spark, data_dir)), place)
 
 
 def details_from_saved_mutual(mutual: DataFrame, profiles: DataFrame, user1: int, user2: int,

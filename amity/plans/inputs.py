@@ -16,13 +16,12 @@ from amity.sources import tables
 from amity.sources.adjacency import adjacency_edges, friend_sets
 from amity.sources.changes import clean_friendship_changes
 from amity.sources.profiles import read_profiles
-from amity.session import checkpoint_root
+from amity.session import saved
 
 
 def materialized(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return saved(df)
 
 
 def edges(spark: SparkSession, data_dir: str) -> DataFrame:

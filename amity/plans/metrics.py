@@ -23,7 +23,10 @@ def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_listed_users(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """The ten users listed by the most other owners."""
-    stats = degree_stats(spark, data_dir)
+    e = inputs.edges(spark, data_dir)
+    listings = (e.where("user_id <> friend_id").select(F.col("friend_id").alias("user_id"), F.lit(1).alias("n"))
+                .unionByName(e.select("user_id", F.lit(0).alias("n"))))
+    stats = listings.groupBy("user_id").agg(F.sum("n").alias("in_degree"))
     order = [F.col("in_degree").desc(), F.col("user_id").asc()]
     return ranking.top_k(stats, order, k).select("rank", "user_id", "in_degree")
 
@@ -86,7 +89,7 @@ def friend_age_gap_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = n.join(au, "user_id").join(av, "friend_id")
     return gaps.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("friends_with_age"),
-        F.avg(F.abs(F.col("age_u") - F.col("age_v")).cast("double")).alias("avg_age_gap"))
+        F.avg(F.abs(F.col("age_u").cast("bigint") - F.col("age_v")).cast("double")).alias("avg_age_gap"))
 
 
 def cross_state_friendships(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on; ``build_session`` applies them.
 RECOMMENDED_CONF = {
@@ -65,3 +65,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the shared checkpoint folder (not created)."""
     return f"{checkpoint_root(spark)}/amity-{purpose}-{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder now and continue from there.
+
+    Later stages read the result instead of computing it again, and a lost executor
+    recovers it from shared storage. A join with a saved table also starts from a plain
+    scan on that side, which lets the planner split the rows of a very frequent key.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

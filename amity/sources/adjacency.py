@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.functions.ids import drop_final_cr, id_value, is_valid_id, strip_ws
-from amity.sources.tables import spread
+from amity.sources.tables import one_row_per_line, spread
 
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_ID = "bad_id"
@@ -104,7 +104,7 @@ def quarantine_adjacency_lines(lines: DataFrame) -> DataFrame:
     return (_parsed(lines)
             .where(F.col("reason").isNotNull())
             .select("file", "line_no", "line", "reason")
-            .dropDuplicates(["file", "line_no"]))
+            .transform(one_row_per_line))
 
 
 def adjacency_lines_from_text(spark: SparkSession, path: str) -> DataFrame:

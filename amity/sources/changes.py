@@ -56,6 +56,16 @@ def friendship_change_quarantine(changes: DataFrame) -> DataFrame:
             .select("event_id", "user_id", "friend_id", "action", "reason"))
 
 
+def utc_day(time: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(time: Column) -> Column:
+    """The start of a timestamp's UTC hour, whatever the session's time zone."""
+    return F.timestamp_micros(F.unix_micros(time) - F.pmod(F.unix_micros(time), F.lit(3_600_000_000)))
+
+
 def lateness_seconds(event_time: Column, ingest_time: Column) -> Column:
     """Whole seconds from event to ingest, rounded down."""
     micros = F.unix_micros(ingest_time) - F.unix_micros(event_time)

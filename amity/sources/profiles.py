@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from amity.functions.ids import drop_final_cr, id_value, is_valid_id, strip_ws
+from amity.sources.tables import one_row_per_line
 
 #: Names of the ten CSV fields, in file order.
 CSV_FIELDS = ["id", "first_name", "last_name", "street", "city", "state",
@@ -72,7 +73,7 @@ def quarantine_profile_lines(lines: DataFrame) -> DataFrame:
     return (df.withColumn("reason", reason)
             .where(F.col("reason").isNotNull())
             .select("file", "line_no", "line", "reason")
-            .dropDuplicates(["file", "line_no"]))
+            .transform(one_row_per_line))
 
 
 def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -99,7 +100,7 @@ def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def profile_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
     """Read user-data export files as raw ``(file, line_no, line)`` rows (line_no null)."""
-    return (spark.read.text(path)
+    return (spark.read.option("lineSep", "\n").text(path)
             .select(F.col("_metadata.file_path").alias("file"),
                     F.lit(None).cast("bigint").alias("line_no"),
                     F.col("value").alias("line")))

@@ -9,6 +9,7 @@ Only the needed columns are selected, so the Parquet scan reads nothing else.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ADJACENCY_LINES = "adjacency_lines"
 PROFILE_LINES = "profile_lines"
@@ -16,17 +17,24 @@ FRIENDSHIP_CHANGES = "friendship_changes"
 PAIR_LOOKUPS = "pair_lookups"
 
 
+#: Session setting: how many tasks should parse adjacency text; unset keeps the scan's own.
+PARSE_TASKS = "spark.amity.parseTasks"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cores when a scan yields fewer partitions than cores.
+    """Deal the rows over ``spark.amity.parseTasks`` tasks where the session sets it.
 
-    A small table stored as one row group is read by one task; parsing its text
-    would then use one core. Large inputs already scan in many partitions and are
-    returned untouched, so no extra shuffle of raw text happens at scale.
+    A small table stored as one row group is read by one task, and parsing its text then
+    uses one core. Large tables scan in many tasks and should not be moved first.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = df.sparkSession.conf.get(PARSE_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
+
+
+def one_row_per_line(lines: DataFrame) -> DataFrame:
+    """Drop re-read copies of numbered lines; lines without a number all stay."""
+    unnumbered = F.when(F.col("line_no").isNull(), F.monotonically_increasing_id())
+    return lines.withColumn("_own", unnumbered).dropDuplicates(["file", "line_no", "_own"]).drop("_own")
 
 
 def table_path(data_dir: str, name: str) -> str:

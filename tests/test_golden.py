@@ -203,7 +203,7 @@ def test_command_line_jobs(spark, scratch_dir):
     bad = os.path.join(scratch_dir, "out-bad")
     assert cli.run(["mutual-friends", adj, mutual, "--quarantine", bad]) == 0
     assert sorted(_read(mutual)) == MUTUAL
-    assert [line.split("\t")[-1] for line in _read(bad)] == ["field_count"]
+    assert [line.split("\t")[1] for line in _read(bad)] == ["field_count"]
     top = os.path.join(scratch_dir, "out-top")
     cli.run(["top-pairs", mutual, top])
     assert _read(top)[:2] == ["1,2\t:\t3,9,", "\t2"]
