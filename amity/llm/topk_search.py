@@ -108,11 +108,11 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         if not len(shard) or not len(asked):
             return pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query", "row", "vec_id", "score")})
         matrix = np.frombuffer(b"".join(shard["data"]), dtype=np.float64).reshape(len(shard), -1)
-        wanted = np.frombuffer(b"".join(asked["data"]), dtype=np.float64).reshape(len(asked), -1)
+        wanted = np.frombuffer(b"".join(asked["wanted"]), dtype=np.float64).reshape(len(asked), -1)
         which, rows, ids, scores = search_shard(
             matrix, shard["row"].to_numpy(), shard["vec_id"].to_numpy(), wanted,
-            asked["row"].to_numpy(), asked["floor"].fillna(-np.inf).to_numpy(), k)
-        return pd.DataFrame({"query": asked["row"].to_numpy()[which], "row": rows, "vec_id": ids, "score": scores})
+            asked["query"].to_numpy(), asked["floor"].fillna(-np.inf).to_numpy(), k)
+        return pd.DataFrame({"query": asked["query"].to_numpy()[which], "row": rows, "vec_id": ids, "score": scores})
 
     return vectors.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInPandas(run, _FOUND)
 
@@ -139,14 +139,14 @@ def top_k_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, scale: i
     # Both sides of a task are bounded: a shard of vectors and a block of queries.
     stored = packed.select("row", "vec_id", "data", F.pmod(spread, F.lit(n_shards)).alias("shard"),
                            F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
-    asked = asked.select("row", "data", F.pmod(spread, F.lit(n_shards)).alias("home"),
+    asked = asked.select(F.col("row").alias("query"), F.col("data").alias("wanted"), F.pmod(spread, F.lit(n_shards)).alias("home"),
                          F.pmod(F.shiftright(spread, 32), F.lit(n_blocks)).cast("int").alias("block"))
     first = _search(stored, asked.withColumn("shard", F.col("home")).withColumn(
         "floor", F.lit(None).cast("double")), k).checkpoint(eager=True)
     found = first
     if n_shards > 1:
         kth = first.groupBy("query").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).cast("double").alias("floor"))
-        others = (asked.join(kth, asked["row"] == kth["query"], "left")
+        others = (asked.join(kth, "query", "left")
                   .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_shards - 1).cast("bigint"))))
                   .where("shard <> home"))
         found = first.unionByName(_search(stored, others, k))
