@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.llm.columns import as_given, set_aside
+from amity.llm.storage import portions
 from amity.llm.tokens import encoder
 from amity.session import checkpoint_root
 
@@ -35,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = encoder(tokenizer_file)
-        for batch in batches:
+        for batch in portions(batches, text=1):
             ids, bounds = code.encode_batch(batch.column(1))
             rows = []
             for doc_id, a, b in zip(batch.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):

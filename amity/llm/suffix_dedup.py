@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.llm.columns import as_given, set_aside
+from amity.llm.storage import portions
 
 LENGTH = 100
 _GRAM = 24  # bytes of the short strings that are hashed
 _SLICE = 1 << 18
-_SORT_BYTES = 1 << 20
+_SORT_BYTES = 1 << 18
 _NO_ID = -(1 << 63)
 
 
@@ -141,7 +142,7 @@ def text_keys(text: bytes, length: int) -> np.ndarray:
 
 def _keys(rows: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, text=1):
             keys = [text_keys(t.as_buffer().to_pybytes(), length) if t.is_valid else np.empty(0, np.uint64)
                     for t in batch.column(1)]
             owner = np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys])
@@ -171,7 +172,7 @@ def _repeated_keys(keys: DataFrame) -> DataFrame:
 def _stretches(rows: DataFrame, length: int) -> DataFrame:
     """``(key, doc_id, row, start, stretch)``: the windows of each repeated key, run by run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, text=2):
             out: list[tuple] = []
             for doc_id, row, text, keys in zip(*(batch.column(i) for i in range(4))):
                 known, data = np.sort(keys.values.to_numpy()), text.as_buffer().to_pybytes()

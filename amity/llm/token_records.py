@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from amity.llm.storage import new_name, open_folder
+from amity.llm.storage import new_name, open_folder, portions
 from amity.llm.tokens import encoder
 from amity.session import shared_folder
 
@@ -83,9 +83,7 @@ def write_token_records(docs: DataFrame, tokenizer_file: str, folder: str | None
         name = new_name(base, ".tokens")
         part, at, n_tokens, offsets = None, 0, 0, []
         with files.open_output_stream(name) as out:
-            for batch in batches:
-                if not len(batch):
-                    continue
+            for batch in portions(batches, text=2):
                 part = batch.column(0)[0].as_py()
                 ids, bounds = code.encode_batch(batch.column(2))
                 ids = ids.astype(kind)

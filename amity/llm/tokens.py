@@ -19,8 +19,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Stretches kept per worker before the cache starts afresh; bounds a worker's memory.
-CACHE_ENTRIES = 1_600_000
+#: Stretches kept per worker; bounds its memory. Frequent ones are met early and stay.
+CACHE_ENTRIES = 400_000
 #: Unicode white space, for regular expressions.
 _SPACE = r"[\x09-\x0d \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _ID = attrgetter("id")
@@ -74,9 +74,7 @@ class Encoder:
                 found = self.ids(piece[:-1]) + self.ids(piece[-1])
             else:
                 found = self.ask(piece) if piece else b""
-            if len(piece) < 64:
-                if len(self.known) >= CACHE_ENTRIES:
-                    self.known.clear()
+            if len(piece) < 64 and len(self.known) < CACHE_ENTRIES:
                 self.known[piece] = found
         return found
 
