@@ -309,20 +309,26 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         "_cut.n_removed", "_cut.n_spans", "_cut.kept")
 
 
-def _cut_rows(own: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
-    """``own`` with ``_cut``: bytes removed, runs removed, and the bytes that stay."""
+def _cut_rows(own: DataFrame, length: int, id_col: str, text_col: str, as_text: bool = False) -> DataFrame:
+    """``own`` with ``_cut``: bytes removed, runs removed, and the bytes that stay.
+
+    With ``as_text`` these are a string, without the characters that a cut has split.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     # Both joins deal the same rows by the same hash, so Spark can move the texts once.
     keyed = own.withColumn("_row", F.xxhash64(F.col(id_col).cast("bigint"), text))
     spans = repeated_spans(keyed, length, id_col, text_col)
 
-    @F.arrow_udf("n_removed bigint, n_spans bigint, kept binary")
+    @F.arrow_udf(f"n_removed bigint, n_spans bigint, kept {'string' if as_text else 'binary'}")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         rows = [cut_spans(t.as_buffer().to_pybytes(), [(s["first"], s["end"]) for s in r.as_py() or []])
                 for t, r in zip(texts, ranges)]
         kept, removed, runs = zip(*rows) if rows else ((), (), ())
+        if as_text:
+            kept = [k.decode("utf-8", "ignore") for k in kept]
         return pa.StructArray.from_arrays([pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
-                                           pa.array(kept, pa.binary())], names=["n_removed", "n_spans", "kept"])
+                                           pa.array(kept, pa.string() if as_text else pa.binary())],
+                                          names=["n_removed", "n_spans", "kept"])
 
     return keyed.join(spans, "_row", "left").withColumn("_cut", cut(text.cast("binary"), F.col("spans")))
 
@@ -333,14 +339,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Characters that a cut has split are dropped. Texts without repeats, null and empty ones
     included, stay as they are. A column ``n_chars`` is set to the new length where it exists.
     """
-    @F.arrow_udf("string")
-    def decoded(kept: pa.Array) -> pa.Array:
-        return pa.array([k.as_buffer().to_pybytes().decode("utf-8", "ignore") for k in kept], pa.string())
-
     own, (doc_id, text) = set_aside(docs, "doc_id", "text")
-    cut = _cut_rows(own, length, doc_id, text).where("_cut.n_removed = 0 or octet_length(_cut.kept) > 0")
+    cut = _cut_rows(own, length, doc_id, text, as_text=True).where("_cut.n_removed = 0 or octet_length(_cut.kept) > 0")
     was_cut = F.col("_cut.n_removed") > 0
-    changed = cut.withColumn(text, F.when(was_cut, decoded("_cut.kept")).otherwise(F.col(text)))
+    changed = cut.withColumn(text, F.when(was_cut, F.col("_cut.kept")).otherwise(F.col(text)))
     if "n_chars" in docs.columns:
         _, (n_chars,) = set_aside(docs, "n_chars")
         changed = changed.withColumn(n_chars, F.when(

@@ -233,3 +233,12 @@ def test_empty_tables(spark):
     assert token_records.read_token_records(token_records.write_token_records(none, tokenizer_path("byte_bpe_50k.json"))).count() == 0
     assert packing.pack_sequences(packing.token_pieces(none, tokenizer_path("word_bpe_49k.json"))).count() == 0
     assert quality_cascade.run_cascade(none).count() == license_scan.scan_licenses(none).count() == 0
+
+
+def test_cut_texts_keep_their_columns(docs):
+    left = suffix_dedup.without_repeats(docs)
+    assert left.columns == docs.columns
+    texts = {r["doc_id"]: r["text"] for r in left.collect()}
+    for r in suffix_dedup.remove_repeats(docs).collect():
+        kept = bytes(r["kept"]).decode("utf-8", "ignore")
+        assert texts.get(r["doc_id"]) == (kept if r["n_removed"] and kept else None if r["n_removed"] else r["text"])
