@@ -330,7 +330,9 @@ def _cut_rows(own: DataFrame, length: int, id_col: str, text_col: str, as_text:
                                            pa.array(kept, pa.string() if as_text else pa.binary())],
                                           names=["n_removed", "n_spans", "kept"])
 
-    return keyed.join(spans, "_row", "left").withColumn("_cut", cut(text.cast("binary"), F.col("spans")))
+    # Called non-deterministic, a filter on the result does not run the function once more.
+    return keyed.join(spans, "_row", "left").withColumn(
+        "_cut", cut.asNondeterministic()(text.cast("binary"), F.col("spans")))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
