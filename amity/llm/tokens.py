@@ -3,7 +3,7 @@
 Both supported kinds of tokenizer (byte-level, and word-end with white space dropped)
 treat the stretch from one single space to the next on its own, so a text's ids are the
 ids of its stretches in order. A batch is cut at its spaces and dictionary-encoded in
-Arrow; only stretches that the worker has not met yet go to the tokenizer.
+Arrow; only runs of letters or marks that the worker has not met yet go to the tokenizer.
 """
 
 from __future__ import annotations
@@ -13,17 +13,22 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import chain, islice
 from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Stretches kept per worker; bounds its memory. Frequent ones are met early and stay.
+#: Runs kept per worker; bounds its memory. Frequent ones are met early and stay.
 CACHE_ENTRIES = 400_000
 #: Unicode white space, for regular expressions.
 _SPACE = r"[\x09-\x0d \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _ID = attrgetter("id")
+#: Where both kinds of tokenizer always cut: between Latin letters, ASCII marks (but for the
+#: apostrophe, which belongs to some endings) and a single line feed.
+_WORD = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+_RUNS = re.compile(_WORD.pattern + r"| ?[!-&(-/:-@]+|(?<!\s)\n(?!\s)")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -47,41 +52,42 @@ class Encoder:
         shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = [b for b in range(256) if b not in shown]
         self.as_shown = {b: 256 + i for i, b in enumerate(hidden)}
-        self.shown_space = chr(self.as_shown[0x20])
         self.known: dict[str, bytes] = {}
 
     def ask(self, piece: str) -> bytes:
-        """The tokenizer's own ids of ``piece``.
-
-        One run of Latin letters needs no splitting, so it goes straight to the model.
-        """
-        letters = piece[1:] if piece[0] == " " else piece
-        if letters.isalpha() and max(letters) < "\u0100":
-            plain = letters.lower() if self.drops_space else letters
-            if not plain.isascii():
-                plain = plain.encode().decode("latin-1").translate(self.as_shown)
-            if letters is not piece and not self.drops_space:
-                plain = self.shown_space + plain
-            return array("I", map(_ID, self.model.tokenize(plain))).tobytes()
+        """The tokenizer's own ids of ``piece``."""
         return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
-    def ids(self, piece: str) -> bytes:
-        """The ids of a stretch, from the cache where it has been met."""
-        found = self.known.get(piece)
-        if found is None:
-            # A single mark after a letter is always a token run of its own.
-            if len(piece) > 2 and piece[-1] in ".,\n" and piece[-2].isalpha():
-                found = self.ids(piece[:-1]) + self.ids(piece[-1])
-            else:
-                found = self.ask(piece) if piece else b""
-            if len(piece) < 64 and len(self.known) < CACHE_ENTRIES:
-                self.known[piece] = found
+    def ask_words(self, words: list[str]) -> list[bytes]:
+        """The ids of runs of Latin letters, which need no splitting and go straight to the model."""
+        text = "\n".join(words)
+        if self.drops_space:
+            text = text.replace(" ", "").lower()
+        shown = text.encode().decode("latin-1").translate(self.as_shown).split(chr(self.as_shown[0x0A]))
+        tokenize = self.model.tokenize
+        return [array("I", map(_ID, tokenize(word))).tobytes() for word in shown]
+
+    def lookup(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each stretch, from the cache where its runs have been met."""
+        known = self.known
+        found = list(map(known.get, pieces))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        runs = [_RUNS.findall(pieces[i]) for i in new]
+        # A stretch with anything else in it is the tokenizer's to split.
+        runs = [r if sum(map(len, r)) == len(pieces[i]) else [pieces[i]] for i, r in zip(new, runs)]
+        unmet = [r for r in dict.fromkeys(chain.from_iterable(runs)) if r not in known]
+        words = [r for r in unmet if _WORD.fullmatch(r)]
+        fresh = dict(zip(words, self.ask_words(words)))
+        fresh |= {r: self.ask(r) for r in unmet if r not in fresh}
+        for i, parts in zip(new, runs):
+            found[i] = b"".join([fresh[r] if r in fresh else known[r] for r in parts])
+        known.update(islice(((r, ids) for r, ids in fresh.items() if len(r) < 64), CACHE_ENTRIES - len(known)))
         return found
 
     def encode(self, text: str) -> bytes:
         """The ids of one text, whatever its white space."""
         first, *rest = _LONE_SPACE.split(text)
-        return self.ids(first) + b"".join([self.ids(self.lead + p) for p in rest])
+        return b"".join(self.lookup([first, *(self.lead + p for p in rest)]))
 
     def encode_batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a string array in a row, and where each text's ids start and end.
@@ -101,12 +107,9 @@ class Encoder:
         words = lists.flatten().dictionary_encode()
         codes = words.indices.to_numpy().astype(np.int64)
         unique = [self.lead + w for w in words.dictionary.to_pylist()] if self.lead else words.dictionary.to_pylist()
-        pool = list(map(self.known.get, unique))
-        for i, found in enumerate(pool):
-            if found is None:
-                pool[i] = self.ids(unique[i])
+        pool = self.lookup(unique)
         if self.lead:  # a text's first stretch has no space before it
-            heads = [self.ids(w) for w in lists.flatten().take(pa.array(offsets[:-1])).to_pylist()]
+            heads = self.lookup(lists.flatten().take(pa.array(offsets[:-1])).to_pylist())
             codes[offsets[:-1]] = np.arange(len(pool), len(pool) + len(heads))
             pool += heads
         sizes = np.fromiter(map(len, pool), dtype=np.int64, count=len(pool)) // 4
