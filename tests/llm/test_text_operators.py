@@ -218,6 +218,16 @@ def test_toxicity_on_held_out_labels(spark):
     assert sum(f >= 0.5 for f in fine) < 0.05 * len(fine)
 
 
+def test_toxic_texts_are_found_in_every_language(spark):
+    docs, labels = (spark.read.parquet(os.path.join(data_root(), "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(docs, labels.where(~held_out))
+    rows = toxicity.score(docs, model).join(labels.where(held_out), "doc_id").select("lang", "toxic", "toxicity").collect()
+    for lang in ("en", "de", "fr", "es"):
+        bad, fine = ([r["toxicity"] >= 0.5 for r in rows if r["lang"] == lang and r["toxic"] == c] for c in (1, 0))
+        assert sum(bad) >= 0.8 * len(bad) and sum(fine) <= 0.03 * len(fine), lang
+
+
 def test_toxicity_of_odd_texts(docs):
     assert toxicity.train(docs, docs.selectExpr("doc_id", "1 as toxic")) is None
     model = toxicity.fit(["you awful fool"] * 9, ["a calm day by the sea"] * 9)
