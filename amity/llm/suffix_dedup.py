@@ -9,6 +9,10 @@ under the smallest hash of the short strings inside it. Windows that follow each
 mostly share that hash, so a stretch of text travels once for all of them. A hash that
 occurs only once in the corpus rules its windows out before any text moves.
 
+Where many documents share a passage, its hashes are crowded. Windows filed under those are
+dealt out one by one, by a hash of all their bytes, and only the earliest of equal windows
+leaves each task.
+
 In each partition the suffixes are sorted with a difference cover: triples at the
 positions not divisible by three are sorted and named, the string of names is sorted the
 same way, and the remaining suffixes are merged in through the ranks of their successors.
@@ -31,6 +35,8 @@ _GRAM = 24  # bytes of the short strings that are hashed
 _SLICE = 1 << 18
 _SORT_BYTES = 1 << 18
 _NO_ID = -(1 << 63)
+CROWDED = 4096  # places of a key from which its windows are dealt out one by one
+_WINDOWS = 1 << 20
 
 
 def _named(*columns: np.ndarray) -> np.ndarray:
@@ -153,8 +159,8 @@ def _keys(rows: DataFrame, length: int) -> DataFrame:
     return rows.select("row", "text").mapInArrow(run, "key bigint, row bigint")
 
 
-def _repeated_keys(keys: DataFrame) -> DataFrame:
-    """The rows of ``keys`` whose key occurs more than once."""
+def _repeated_keys(keys: DataFrame, crowded: int) -> DataFrame:
+    """The rows of ``keys`` whose key occurs more than once, and whether more than ``crowded`` times."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
         if not parts:
@@ -162,37 +168,100 @@ def _repeated_keys(keys: DataFrame) -> DataFrame:
         key, row = (np.concatenate(c) for c in zip(*parts))
         order = np.argsort(key)
         key, row = key[order], row[order]
-        again = key[1:] == key[:-1]
-        twice = np.concatenate((again, [False])) | np.concatenate(([False], again))
-        yield pa.RecordBatch.from_arrays([pa.array(key[twice]), pa.array(row[twice])], names=["key", "row"])
+        edge = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
+        times = np.repeat(np.diff(edge), np.diff(edge))
+        twice = times > 1
+        yield pa.RecordBatch.from_arrays([pa.array(key[twice]), pa.array(row[twice]), pa.array(times[twice] > crowded)],
+                                         names=["key", "row", "crowded"])
+
+    return keys.repartition("key").mapInArrow(run, "key bigint, row bigint, crowded boolean")
+
+
+def _digests(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of 64 bits of the ``length`` bytes from each position on."""
+    words = np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
+    one, two = np.full(len(at), 0x243F6A8885A308D3, np.uint64), np.full(len(at), 0x13198A2E03707344, np.uint64)
+    for step in [*range(0, length - 8, 8), length - 8]:
+        word = words[at + step]
+        one = (one ^ word) * np.uint64(0x9E3779B97F4A7C15)
+        one ^= one >> np.uint64(32)
+        two = (two + word) * np.uint64(0xBF58476D1CE4E5B9)
+        two ^= two >> np.uint64(29)
+    return one.view(np.int64), two.view(np.int64)
+
+
+def earliest(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest of equal windows, and those that start later.
+
+    Rows are two hashes, two numbers that order the document, and the start.
+    """
+    windows = windows[np.lexsort(windows.T[::-1])]
+    leads = np.concatenate(([True], (windows[1:, :2] != windows[:-1, :2]).any(axis=1)))[:len(windows)]
+    first = windows[leads]
+    later = (windows != first[np.cumsum(leads) - 1]).any(axis=1)
+    return first, windows[later]
+
+
+def _joined(windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first byte and end of the runs that windows of the same text form."""
+    row, start = windows[:, 3], windows[:, 4]
+    order = np.lexsort((start, row))
+    row, start = row[order], start[order]
+    cut = np.flatnonzero((row[1:] != row[:-1]) | (start[1:] > start[:-1] + 1))
+    a, b = np.concatenate(([0], cut + 1))[:len(row)], np.concatenate((cut, [len(row) - 1]))[:len(row)]
+    return row[a], start[a], start[b] + length
 
-    return keys.repartition("key").mapInArrow(run, "key bigint, row bigint")
+
+_MOVED = "key bigint, doc_id bigint, row bigint, start bigint, stretch binary, second bigint, end bigint"
+
+
+def _moved(n: int, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    """``n`` rows of the columns in ``_MOVED``; those not given are null."""
+    types = {name: pa.binary() if kind == "binary" else pa.int64() for name, kind in map(str.split, _MOVED.split(", "))}
+    return pa.RecordBatch.from_arrays(
+        [pa.array(columns[name], t) if name in columns else pa.nulls(n, t) for name, t in types.items()], names=list(types))
 
 
 def _stretches(rows: DataFrame, length: int) -> DataFrame:
-    """``(key, doc_id, row, start, stretch)``: the windows of each repeated key, run by run."""
+    """The windows of each repeated key, run by run, as ``(key, doc_id, row, start, stretch)``.
+
+    Windows of crowded keys have no stretch: ``key`` and ``second`` are their hashes. Those
+    that an earlier one in the same batch repeats are settled: rows with an ``end``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, text=2):
             out: list[tuple] = []
-            for doc_id, row, text, keys in zip(*(batch.column(i) for i in range(4))):
+            single = [np.empty((0, 5), dtype=np.int64)]
+            for doc_id, row, text, keys, crowded in zip(*(batch.column(i) for i in range(5))):
                 known, data = np.sort(keys.values.to_numpy()), text.as_buffer().to_pybytes()
+                many = crowded.values.to_numpy()
                 for at, part in _slices(data, length):
                     windows = _window_keys(part, length)[1].view(np.int64)
                     first = np.flatnonzero(np.concatenate(([True], windows[1:] != windows[:-1])))
                     last = np.concatenate((first[1:], [len(windows)]))
                     key = windows[first]
                     place = np.minimum(np.searchsorted(known, key), len(known) - 1)
-                    for i in np.flatnonzero(known[place] == key).tolist():
+                    wanted = known[place] == key
+                    if len(many):
+                        alone = np.isin(key, many)
+                        wanted &= ~alone
+                        begin = np.flatnonzero(np.repeat(alone, last - first))
+                        own = np.full(len(begin), doc_id.as_py() if doc_id.is_valid else _NO_ID, dtype=np.int64)
+                        single.append(np.column_stack((*_digests(part, begin, length), own,
+                                                       np.full(len(begin), row.as_py(), dtype=np.int64), at + begin)))
+                    for i in np.flatnonzero(wanted).tolist():
                         a, b = at + int(first[i]), at + int(last[i])
                         out.append((int(key[i]), doc_id.as_py(), row.as_py(), a, data[a:b + length - 1]))
             if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), (
-                        pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                    names=["key", "doc_id", "row", "start", "stretch"])
+                yield _moved(len(out), **dict(zip(("key", "doc_id", "row", "start", "stretch"), zip(*out))))
+            ahead, later = earliest(np.concatenate(single))
+            if len(ahead):
+                yield _moved(len(ahead), **dict(zip(("key", "second", "doc_id", "row", "start"), ahead.T.copy())))
+            if len(later):
+                row, start, end = _joined(later, length)
+                yield _moved(len(row), key=row, row=row, start=start, end=end)
 
-    return rows.select("doc_id", "row", F.col("text").cast("binary"), "keys").mapInArrow(
-        run, "key bigint, doc_id bigint, row bigint, start bigint, stretch binary")
+    return rows.select("doc_id", "row", F.col("text").cast("binary"), "keys", "crowded").mapInArrow(run, _MOVED)
 
 
 def later_windows(places: list[tuple[int, int, int]], stretches: list[bytes],
@@ -255,28 +324,65 @@ def _sorted_together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[t
         yield places, stretches
 
 
-def repeated_spans(keyed: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
+def _found(row: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(row), pa.array(first), pa.array(end)], names=["row", "first", "end"])
+
+
+def _spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The byte ranges that stand earlier, from rows of ``_stretches`` sorted by key."""
+    ready: list[pa.RecordBatch] = []
+    held = np.empty((0, 5), dtype=np.int64)
+
+    def settle(windows: np.ndarray) -> None:
+        later = earliest(windows)[1]
+        if len(later):
+            ready.append(_found(*_joined(later, length)))
+
+    def with_text() -> Iterator[pa.RecordBatch]:
+        nonlocal held
+        for batch in batches:
+            settled, single = batch.column(6).is_valid(), batch.column(5).is_valid()
+            done = batch.filter(settled)
+            if len(done):
+                ready.append(_found(*(done.column(i).to_numpy() for i in (2, 3, 6))))
+            part = batch.filter(single)
+            if len(part):
+                held = np.concatenate((held, np.column_stack([part.column(i).to_numpy() for i in (0, 5, 1, 2, 3)])))
+            if len(held) >= _WINDOWS:  # the last key may go on in the next batch
+                whole = int(np.searchsorted(held[:, 0], held[-1, 0]))
+                settle(held[:whole])
+                held = held[whole:]
+            yield batch.filter(batch.column(4).is_valid())
+
+    for places, stretches in _sorted_together(with_text()):
+        found = [(*places[i][1:], a, b) for i, a, b in later_windows(places, stretches, length)]
+        if found:
+            row, start, a, b = (np.array(c, dtype=np.int64) for c in zip(*found))
+            yield _found(row, start + a, start + b + length - 1)
+        yield from ready
+        ready.clear()
+    settle(held)
+    yield from ready
+
+
+def filed_windows(keyed: DataFrame, length: int, id_col: str, text_col: str, crowded: int = CROWDED) -> DataFrame:
+    """All windows that may stand elsewhere too, under keys that equal windows share."""
+    doc_id = F.col(id_col).cast("bigint").alias("doc_id")
+    text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
+    keys = (_repeated_keys(_keys(keyed.select(F.col("_row").alias("row"), text), length), crowded)
+            .groupBy(F.col("row").alias("_row"))
+            .agg(F.collect_set("key").alias("keys"), F.collect_set(F.when(F.col("crowded"), F.col("key"))).alias("crowded")))
+    return _stretches(keyed.join(keys, "_row").select(
+        F.col("_row").alias("row"), doc_id, text, keys["keys"], keys["crowded"]), length)
+
+
+def repeated_spans(keyed: DataFrame, length: int, id_col: str, text_col: str, crowded: int = CROWDED) -> DataFrame:
     """``(_row, spans)``: the byte ranges to remove from each text that has any.
 
     ``keyed`` has ``_row``, a hash of id and text, besides its id and text.
     """
-    doc_id = F.col(id_col).cast("bigint").alias("doc_id")
-    text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for places, stretches in _sorted_together(batches):
-            found = [(*places[i][1:], a, b) for i, a, b in later_windows(places, stretches, length)]
-            if found:
-                row, start, a, b = (np.array(c, dtype=np.int64) for c in zip(*found))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row), pa.array(start + a), pa.array(start + b + length - 1)],
-                    names=["row", "first", "end"])
-
-    keys = (_repeated_keys(_keys(keyed.select(F.col("_row").alias("row"), text), length))
-            .groupBy(F.col("row").alias("_row")).agg(F.collect_set("key").alias("keys")))
-    stretches = _stretches(keyed.join(keys, "_row").select(F.col("_row").alias("row"), doc_id, text, "keys"), length)
-    ranges = stretches.repartition("key").sortWithinPartitions("key").mapInArrow(
-        find, "row bigint, first bigint, end bigint")
+    ranges = filed_windows(keyed, length, id_col, text_col, crowded).repartition("key").sortWithinPartitions(
+        "key").mapInArrow(lambda batches: _spans(batches, length), "row bigint, first bigint, end bigint")
     return ranges.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
 
