@@ -14,11 +14,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.llm.columns import as_given, set_aside
+from amity.llm.storage import portions
+from amity.llm.tokens import encoder
 from amity.session import checkpoint_root
 
 
@@ -74,9 +77,20 @@ def count_words(docs: DataFrame, text_col: str = "text", count_col: str = "n_tok
     return docs.withColumn(count_col, words(F.col(text_col)))
 
 
+def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text", count_col: str = "n_tokens") -> DataFrame:
+    """Add the number of token ids of each text; 0 for null and empty texts."""
+    @F.arrow_udf("bigint")
+    def tokens(texts: pa.Array) -> pa.Array:
+        whole = pa.RecordBatch.from_arrays([texts], names=["text"])
+        return pa.array([n for part in portions(iter([whole]), text=0)
+                         for n in np.diff(encoder(tokenizer_file).encode_batch(part.column(0))[1]).tolist()], pa.int64())
+
+    return docs.withColumn(count_col, tokens(F.col(text_col)))
+
+
 def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_passes: float | None = None,
                 block_docs: int = 20_000, seed: int = 17, source_col: str = "source", id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
+                text_col: str = "text", tokenizer_file: str | None = None) -> DataFrame:
     """``docs`` with ``pass`` (from 0) and ``position``, documents of small sources repeated.
 
     Read by ascending ``position`` (0 to 1), every stretch follows the weights, and each
@@ -84,12 +98,15 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_passes
     their own. A source without tokens is read once. In the last, partial pass whole documents
     are taken until the budget is spent. Repeated rows are documents of their own. A source
     is a named corpus: one row per source is held by the driver, documents never are.
+    Tokens are the ids that ``tokenizer_file`` gives, or words without one.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     own, (source_col, id_col, text_col) = set_aside(docs, source_col, id_col, text_col)
     place = F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed))
-    sized = (count_words(own.select(source_col, id_col, text_col), text_col, "_n")
+    texts = own.select(source_col, id_col, text_col)
+    counted = count_tokens(texts, tokenizer_file, text_col, "_n") if tokenizer_file else count_words(texts, text_col, "_n")
+    sized = (counted
              .select(F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("_source"),
                      F.col(source_col).isNull().alias("_unnamed"), place.alias("_place"), "_n")
              .checkpoint(eager=True))

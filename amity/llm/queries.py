@@ -84,7 +84,8 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per reading of a document, with its place in the mix.
     """
     docs = load_table(spark, data_dir, "documents", "doc_id", "source", "text")
-    return mixing.mix_sources(docs, max_passes=2.0).select("doc_id", "source", "pass", "position")
+    return mixing.mix_sources(docs, max_passes=2.0, tokenizer_file=tokenizer_path("word_bpe_49k.json")).select(
+        "doc_id", "source", "pass", "position")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document, those of small sources up to one and a half times, for a more even mix."""
-    return mixing.mix_sources(docs, max_passes=1.5).select(*docs.columns)
+    return mixing.mix_sources(docs, max_passes=1.5, tokenizer_file=tokenizer_path("word_bpe_49k.json")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

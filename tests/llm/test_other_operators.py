@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from amity.llm import mixing, topk_search, warc
+from amity.llm.tokens import tokenizer_path
 
 
 def test_archives_round_trip(spark):
@@ -85,3 +86,14 @@ def test_mix_keeps_all_and_meets_budgets(spark):
     for source, p in passes.items():
         assert mixed[source] == pytest.approx(p * natural[source], abs=8)
     assert mixing.mix_sources(docs.limit(0), max_passes=2).count() == 0
+
+
+def test_sources_are_weighed_by_token_ids(spark):
+    # As many words in both sources, but the numbers take several ids each.
+    rows = [(i, "prose" if i % 2 else "numbers", "the sea " * 20 if i % 2 else f"{i * 7919 + 10**11} " * 40) for i in range(200)]
+    docs = spark.createDataFrame([*rows, (200, "prose", None)], "doc_id bigint, source string, text string")
+    path = tokenizer_path("word_bpe_49k.json")
+    counts = {r["doc_id"]: r["n_tokens"] for r in mixing.count_tokens(docs, path).collect()}
+    assert counts[1] == 40 and counts[2] > 80 and counts[200] == 0
+    times = Counter(r["source"] for r in mixing.mix_sources(docs, max_passes=2.0, tokenizer_file=path).collect())
+    assert times["numbers"] == 100 and times["prose"] > 190
