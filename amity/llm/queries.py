@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.llm import (license_scan, mixing, packing, quality_cascade, simhash, suffix_dedup, token_records, topk_search,
-                       toxicity, warc)
+                       toxicity, vector_codes, warc, word_graph)
 from amity.llm.tokens import tokenizer_path
 from amity.sources.tables import load_table
 
@@ -92,3 +92,16 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that stand earlier."""
     cut = suffix_dedup.remove_repeats(load_table(spark, data_dir, "documents", "doc_id", "text"), length=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the sequences of 20 words that stand earlier."""
+    cut = word_graph.remove_repeated_words(load_table(spark, data_dir, "documents", "doc_id", "text"), length=20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def vector_codes_with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code of 16 bytes, its error, and the error of all vectors with its label."""
+    coded, books = vector_codes.encode_vectors(load_table(spark, data_dir, "embeddings", "vec_id", "embedding", "label"))
+    return vector_codes.with_group_error(coded.select("vec_id", "label", "code", "error"), "label", total_col="label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
