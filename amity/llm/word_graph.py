@@ -6,16 +6,18 @@ Repeated edges that follow each other in a text, and whose earliest copies follo
 too, are one path without branches: a long repeated span, kept as where it starts, how long
 it is, and where in which document it stood first.
 
-Three steps keep the shuffled data small:
+Paths are put together in steps that keep the shuffled data small:
 
 * Only places whose surroundings repeat are looked at. Each edge is filed under the smallest
   hash of the short sequences inside it, its anchor; an anchor that occurs once rules its
-  edges out. Neighbouring edges mostly share an anchor, so few of them travel.
-* A task settles what repeats inside its own batch, and sends on one place per edge. So an
-  edge that every document holds reaches its reducer once per batch, not once per document.
+  edges out.
+* Neighbouring edges with one anchor travel as a run. A run that stands earlier as a whole is a
+  piece of a path; only the first of equal runs is taken apart into edges.
+* A task settles what repeats inside its own batch and sends on the earliest place. So a
+  passage that every document holds reaches its reducer once per batch, not once per document.
 * Reducers read their rows sorted and remember one row, whatever the size of a group.
 
-Edges are compared by two independent hashes of 64 bits.
+Edges are compared by two independent hashes, 96 bits together.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ _ANCHOR = 5  # words of the short sequences that are hashed
 _SLICE = 1 << 20
 _NO_ID = -(1 << 63)
 _ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+_LONGEST_RUN = 64
+_PACKED = np.dtype([("one", "<i8"), ("two", "<i4")])
 _SPAN = pa.struct([(name, pa.int64()) for name in ("first_word", "n_words", "source_id", "source_word")])
 _CUT = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string()), ("repeats", pa.list_(_SPAN))])
 
@@ -123,60 +127,56 @@ def _numbers(types: str, n: int, **columns: np.ndarray) -> pa.RecordBatch:
         [pa.array(columns[c], pa.int64()) if c in columns else pa.nulls(n, pa.int64()) for c in names], names=names)
 
 
-def _joined(parts: list[np.ndarray], kind: type = np.int64) -> np.ndarray:
-    return np.concatenate([np.empty(0, kind), *parts])
-
-
-_ANCHORS = "deal bigint, key bigint, doc bigint, row bigint, settled bigint"
+_ANCHORS = "deal bigint, key bigint, doc bigint, row bigint"
 
 
 def _anchor_rows(texts: DataFrame, length: int) -> DataFrame:
-    """The anchors of each text, dealt by key.
+    """The anchors of each text, dealt by themselves.
 
-    Those that repeat within a batch are settled and dealt by text instead; one row without a
-    text then stands for the key among the other batches' rows.
+    Those that repeat within a batch are settled: they have a ``key`` and are dealt by text. One
+    row without a text then stands for them among the other batches' rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, text=2):
             keys = [edge_anchors(word_hashes(t, _ODD[0]), length)[1].view(np.int64) for t in _texts(batch)]
-            key, sizes = _joined(keys), [len(k) for k in keys]
+            key, sizes = np.concatenate([np.empty(0, np.int64), *keys]), [len(k) for k in keys]
             doc, row = (np.repeat(batch.column(i).to_numpy(), sizes) for i in (0, 1))
             heads, back, times = np.unique(key, return_inverse=True, return_counts=True)
             many = times[back] > 1
-            for own, deal in ((~many, key), (many, row)):
-                given = {"settled": np.ones(int(own.sum()), np.int64)} if deal is row else {}
-                yield _numbers(_ANCHORS, int(own.sum()), deal=deal[own], key=key[own], doc=doc[own], row=row[own], **given)
-            yield _numbers(_ANCHORS, int((times > 1).sum()), deal=heads[times > 1], key=heads[times > 1])
+            yield _numbers(_ANCHORS, int((~many).sum()), deal=key[~many], doc=doc[~many], row=row[~many])
+            yield _numbers(_ANCHORS, int(many.sum()), deal=row[many], key=key[many], doc=doc[many], row=row[many])
+            yield _numbers(_ANCHORS, int((times > 1).sum()), deal=heads[times > 1])
 
     return texts.mapInArrow(run, _ANCHORS)
 
 
 def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(doc, row, key)`` of the anchors with more than one place, from rows sorted by key."""
+    """``(doc, row, key)`` of the anchors with more than one place, from rows sorted by ``deal``."""
     held = None
     for batch in batches:
-        settled = batch.column("settled").is_valid()
+        settled = batch.column("key").is_valid()
         yield batch.filter(settled).select(["doc", "row", "key"])
         part = batch.filter(pc.invert(settled))
         if held is not None:
             part = pa.Table.from_batches([held, part]).combine_chunks().to_batches()[0]
         if not len(part):
             continue
-        key = part.column("key").to_numpy()
+        key = part.column("deal").to_numpy()
         same = key[1:] == key[:-1]
         twice = np.concatenate((same, [False])) | np.concatenate(([False], same))
-        yield part.filter(pc.and_(pa.array(twice), part.column("row").is_valid())).select(["doc", "row", "key"])
+        ready = part.filter(pc.and_(pa.array(twice), part.column("row").is_valid()))
+        yield pa.RecordBatch.from_arrays([ready.column(c) for c in ("doc", "row", "deal")], names=["doc", "row", "key"])
         # The next batch may go on with the last key. A row that is out already leaves only its key.
-        held = _numbers(_ANCHORS, 1, key=key[-1:]) if twice[-1] else part.slice(len(part) - 1)
+        held = _numbers(_ANCHORS, 1, deal=key[-1:]) if twice[-1] else part.slice(len(part) - 1)
 
 
-_EDGES = ("deal bigint, one bigint, two bigint, doc bigint, row bigint, start bigint, edges bigint, "
-          "source bigint, source_start bigint")
 _PATHS = "doc bigint, row bigint, start bigint, edges bigint, source bigint, source_start bigint"
+_RUNS = "one bigint, hashes binary, " + _PATHS
+_EDGES = "one bigint, two bigint, " + _PATHS
 
 
 def paths(places: np.ndarray) -> np.ndarray:
-    """Joins edges that go on in the text and at their source alike.
+    """Joins what goes on in the text and at its source alike.
 
     Rows are document, row, start, edges, source and the start there; so are the results.
     """
@@ -190,46 +190,113 @@ def paths(places: np.ndarray) -> np.ndarray:
     return joined
 
 
-def _edge_rows(texts: DataFrame, length: int) -> DataFrame:
-    """The earliest place of every edge in a batch, dealt by edge, and the paths of all later ones."""
+def later_paths(places: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """The paths of all places but the earliest of each group.
+
+    Rows are document, row, start and edges, sorted by group and place; ``same`` tells for each
+    row but the first whether it belongs to the group of the one before.
+    """
+    leads = np.concatenate(([True], ~same))[:len(places)]
+    source = places[leads][np.cumsum(leads) - 1]
+    return paths(np.column_stack((places, source[:, 0], source[:, 2]))[~leads])
+
+
+def _settled(schema: str, found: np.ndarray) -> pa.RecordBatch:
+    """Rows for paths whose source is known. They need no particular task, so texts deal them out."""
+    names = [part.split()[0] for part in _PATHS.split(", ")]
+    columns = dict(zip(names, (pa.array(c) for c in found.T.copy())), one=pa.array(found[:, 1].copy()))
+    kinds = {part.split()[0]: pa.binary() if part.endswith("binary") else pa.int64() for part in schema.split(", ")}
+    return pa.RecordBatch.from_arrays([columns.get(c, pa.nulls(len(found), kind)) for c, kind in kinds.items()], names=list(kinds))
+
+
+def _open(schema: str, keys: list[pa.Array], places: np.ndarray) -> pa.RecordBatch:
+    """Rows for places, sorted by key and place, whose earlier equals may be in other batches."""
+    names = [part.split()[0] for part in schema.split(", ")]
+    return pa.RecordBatch.from_arrays([*keys, *(pa.array(c) for c in places.T.copy()), *[pa.nulls(len(places), pa.int64())] * 2], names=names)
+
+
+def _run_rows(texts: DataFrame, length: int) -> DataFrame:
+    """Runs of neighbouring edges with the same repeated anchor, as the hashes of their edges."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, text=2):
-            found = [np.empty((0, 5), np.int64)]
+            found = [np.empty((0, 6), np.int64)]
             for doc, row, text, keys in zip(batch.column(0).to_numpy(), batch.column(1).to_numpy(), _texts(batch),
                                             batch.column(3)):
                 words = word_hashes(text, _ODD[0])
-                start = np.flatnonzero(np.isin(edge_anchors(words, length)[0], keys.values.to_numpy().view(np.uint64)))
-                one, two = (sequence_hashes(w, length)[start].view(np.int64) for w in (words, word_hashes(text, _ODD[1])))
-                found.append(np.column_stack((one, two, np.full(len(start), doc), np.full(len(start), row), start)))
-            places = np.concatenate(found)
-            places = places[np.lexsort(places.T[::-1])]
-            leads = np.concatenate(([True], (places[1:, :2] != places[:-1, :2]).any(axis=1)))[:len(places)]
-            first = places[leads]
-            source = first[np.cumsum(leads) - 1]
-            yield _numbers(_EDGES, len(first), deal=first[:, 0], **dict(zip(("one", "two", "doc", "row", "start"), first.T.copy())))
-            later = paths(np.column_stack((places[:, 2:], np.ones(len(places), np.int64), source[:, 2], source[:, 4]))[~leads])
-            yield _numbers(_EDGES, len(later), deal=later[:, 1],
-                           **dict(zip(("doc", "row", "start", "edges", "source", "source_start"), later.T.copy())))
-
-    return texts.mapInArrow(run, _EDGES)
+                anchors = edge_anchors(words, length)[0]
+                start = np.flatnonzero(np.isin(anchors, keys.values.to_numpy().view(np.uint64)))
+                hashes = (sequence_hashes(w, length)[start].view(np.int64) for w in (words, word_hashes(text, _ODD[1])))
+                found.append(np.column_stack((*hashes, np.full(len(start), doc), np.full(len(start), row), start,
+                                              anchors[start].view(np.int64))))
+            edges = np.concatenate(found)
+            if not len(edges):
+                continue
+            goes_on = (edges[1:, [2, 3, 5]] == edges[:-1, [2, 3, 5]]).all(axis=1) & (edges[1:, 4] == edges[:-1, 4] + 1)
+            first = np.flatnonzero(np.concatenate(([True], ~goes_on)))
+            # Text that repeats itself has one anchor throughout, so runs also end after a while.
+            nth = (np.arange(len(edges)) - np.repeat(first, np.diff(first, append=len(edges)))) % _LONGEST_RUN
+            first = np.flatnonzero(nth == 0)
+            sizes = np.diff(first, append=len(edges))
+            salt = (nth + 1).astype(np.uint64) * np.uint64(_ODD[0])
+            one, two = (np.add.reduceat(_mixed(edges[:, i].view(np.uint64) ^ salt), first).view(np.int64) for i in (0, 1))
+            places = np.column_stack((edges[first, 2:5], sizes))
+            order = np.lexsort((*places.T[2::-1], two, one))
+            same = (one[order][1:] == one[order][:-1]) & (two[order][1:] == two[order][:-1])
+            yield _settled(_RUNS, later_paths(places[order], same))
+            lead = order[np.concatenate(([True], ~same))]
+            packed = np.rec.fromarrays((edges[:, 0], edges[:, 1].astype(np.int32)), dtype=_PACKED).tobytes()
+            size = _PACKED.itemsize
+            hashes = pa.array([packed[a * size:(a + n) * size] for a, n in zip(first[lead].tolist(), sizes[lead].tolist())], pa.binary())
+            yield _open(_RUNS, [pa.array(one[lead]), hashes], places[lead])
+
+    return texts.mapInArrow(run, _RUNS)
+
+
+def _edge_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Settles whole runs that stand earlier, and takes the others apart; from runs sorted by key and place."""
+    held = None
+    for batch in batches:
+        settled = batch.column("source").is_valid()
+        done = batch.filter(settled)
+        yield _settled(_EDGES, np.column_stack([done.column(i).to_numpy() for i in range(2, 8)]))
+        part, fresh = batch.filter(pc.invert(settled)), 0
+        if held is not None:
+            part, fresh = pa.Table.from_batches([held, part]).combine_chunks().to_batches()[0], 1
+        if not len(part):
+            continue
+        same = pc.and_(pc.equal(part.column(0)[1:], part.column(0)[:-1]), pc.equal(part.column(1)[1:], part.column(1)[:-1])).to_numpy(False)
+        places = np.column_stack([part.column(i).to_numpy() for i in range(2, 6)])
+        yield _settled(_EDGES, later_paths(places, same))
+        lead = np.flatnonzero(np.concatenate(([True], ~same)))
+        held = part.slice(int(lead[-1]), 1)
+        lead = lead[fresh:]  # the first one went out with the batch before
+        edges = np.frombuffer(b"".join(part.column(1).take(pa.array(lead)).to_pylist()), _PACKED)
+        owner = np.repeat(lead, places[lead, 3])
+        nth = np.arange(len(owner)) - np.repeat(np.cumsum(places[lead, 3]) - places[lead, 3], places[lead, 3])
+        single = np.column_stack((places[owner, 0], places[owner, 1], places[owner, 2] + nth, np.ones(len(owner), np.int64)))
+        one, two = edges["one"], edges["two"].astype(np.int64)
+        order = np.lexsort((*single.T[2::-1], two, one))
+        same = (one[order][1:] == one[order][:-1]) & (two[order][1:] == two[order][:-1])
+        yield _settled(_EDGES, later_paths(single[order], same))
+        lead = order[np.concatenate(([True], ~same))[:len(order)]]
+        yield _open(_EDGES, [pa.array(one[lead]), pa.array(two[lead])], single[lead])
 
 
 def _later_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The places of each edge but the earliest, from rows sorted by edge and place."""
-    lead = np.empty((0, 5), np.int64)
+    """The paths of all edges but the earliest of equal ones, from edges sorted by key and place."""
     names = [part.split()[0] for part in _PATHS.split(", ")]
+    lead = np.empty((0, 6), np.int64)
     for batch in batches:
-        settled = batch.column("edges").is_valid()
+        settled = batch.column("source").is_valid()
         yield batch.filter(settled).select(names)
         part = batch.filter(pc.invert(settled))
-        places = np.concatenate((lead, np.column_stack([part.column(i).to_numpy() for i in range(1, 6)])))
-        if not len(places):
+        edges = np.concatenate((lead, np.column_stack([part.column(i).to_numpy() for i in range(6)])))
+        if not len(edges):
             continue
-        leads = np.concatenate(([True], (places[1:, :2] != places[:-1, :2]).any(axis=1)))
-        source = places[leads][np.cumsum(leads) - 1]
-        later = paths(np.column_stack((places[:, 2:], np.ones(len(places), np.int64), source[:, 2], source[:, 4]))[~leads])
-        yield _numbers(_PATHS, len(later), **dict(zip(names, later.T.copy())))
-        lead = source[-1:]
+        same = (edges[1:, :2] == edges[:-1, :2]).all(axis=1)
+        yield _settled(_PATHS, later_paths(edges[:, 2:], same))
+        last = int(np.flatnonzero(np.concatenate(([True], ~same)))[-1])
+        lead = edges[last:last + 1]
 
 
 def repeated_paths(texts: DataFrame, length: int) -> DataFrame:
@@ -237,12 +304,13 @@ def repeated_paths(texts: DataFrame, length: int) -> DataFrame:
 
     ``texts`` has ``doc`` and ``row``, which order and name the texts, and ``text`` in UTF-8.
     """
-    anchors = (_anchor_rows(texts, length).repartition("deal").sortWithinPartitions("key")
+    anchors = (_anchor_rows(texts, length).repartition("deal").sortWithinPartitions("deal")
                .mapInArrow(_repeated_anchors, "doc bigint, row bigint, key bigint")
                .groupBy("doc", "row").agg(F.collect_set("key").alias("keys")))
-    return (_edge_rows(texts.join(anchors, ["doc", "row"]), length)
-            .repartition("deal").sortWithinPartitions("one", "two", "doc", "row", "start")
-            .mapInArrow(_later_edges, _PATHS)
+    place = ["doc", "row", "start"]
+    return (_run_rows(texts.join(anchors, ["doc", "row"]), length)
+            .repartition("one").sortWithinPartitions("one", *place).mapInArrow(_edge_rows, _EDGES)
+            .repartition("one").sortWithinPartitions("one", "two", *place).mapInArrow(_later_edges, _PATHS)
             .groupBy("doc", "row").agg(F.collect_list(F.struct("start", "edges", "source", "source_start")).alias("paths")))
 
 
@@ -273,7 +341,9 @@ def remove_repeated_words(docs: DataFrame, length: int = 20, id_col: str = "doc_
     own, (own_id, own_text) = set_aside(docs, id_col, text_col)
     text = F.coalesce(F.col(own_text), F.lit("")).cast("binary")
     # All joins deal the same rows by the same two columns, so Spark can move the texts once.
-    keyed = own.withColumn("doc", F.coalesce(F.col(own_id).cast("bigint"), F.lit(_NO_ID))).withColumn("row", F.xxhash64(text))
+    keyed = own.withColumn("doc", F.coalesce(F.col(own_id).cast("bigint"), F.lit(_NO_ID))).withColumn(
+        "row", F.shiftrightunsigned(F.xxhash64(text), 33))  # tells texts with the same id apart
+
     found = repeated_paths(keyed.select("doc", "row", text.alias("text")), length)
 
     @F.arrow_udf("n_words bigint, n_removed bigint, kept_text string, "
