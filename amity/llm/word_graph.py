@@ -8,6 +8,7 @@ it is, and where in which document it stood first.
 
 Paths are put together in steps that keep the shuffled data small:
 
+* Exact copies of whole texts are settled first, by digest.
 * Only places whose surroundings repeat are looked at. Each edge is filed under the smallest
   hash of the short sequences inside it, its anchor; an anchor that occurs once rules its
   edges out.
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 
 from amity.llm.columns import as_given, set_aside
 from amity.llm.storage import portions
+from amity.session import saved
 
 _ANCHOR = 5  # words of the short sequences that are hashed
 _SLICE = 1 << 20
@@ -220,8 +222,8 @@ def _run_rows(texts: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, text=2):
             found = [np.empty((0, 6), np.int64)]
-            for doc, row, text, keys in zip(batch.column(0).to_numpy(), batch.column(1).to_numpy(), _texts(batch),
-                                            batch.column(3)):
+            for doc, row, text, keys in zip(batch.column("doc").to_numpy(), batch.column("row").to_numpy(), _texts(batch),
+                                            batch.column("keys")):
                 words = word_hashes(text, _ODD[0])
                 anchors = edge_anchors(words, length)[0]
                 start = np.flatnonzero(np.isin(anchors, keys.values.to_numpy().view(np.uint64)))
@@ -299,29 +301,39 @@ def _later_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lead = edges[last:last + 1]
 
 
+def exact_copies(texts: DataFrame) -> DataFrame:
+    """``(doc, row, original)`` of every text that equals an earlier one as a whole."""
+    whole = texts.select("doc", "row", F.sha2("text", 256).alias("whole"))
+    place = F.struct("doc", "row")
+    # Saved, so that the planner can split the rows of a text with very many copies.
+    first = saved(whole.groupBy("whole").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last"))
+    return (whole.join(first, "whole").where(place != F.col("first"))
+            .select("doc", "row", F.col("first.doc").alias("original")).distinct())
+
+
 def repeated_paths(texts: DataFrame, length: int) -> DataFrame:
     """``(doc, row, paths)`` of each text with words that stand earlier.
 
     ``texts`` has ``doc`` and ``row``, which order and name the texts, and ``text`` in UTF-8.
     """
+    place = ["doc", "row", "start"]
     anchors = (_anchor_rows(texts, length).repartition("deal").sortWithinPartitions("deal")
                .mapInArrow(_repeated_anchors, "doc bigint, row bigint, key bigint")
                .groupBy("doc", "row").agg(F.collect_set("key").alias("keys")))
-    place = ["doc", "row", "start"]
     return (_run_rows(texts.join(anchors, ["doc", "row"]), length)
             .repartition("one").sortWithinPartitions("one", *place).mapInArrow(_edge_rows, _EDGES)
             .repartition("one").sortWithinPartitions("one", "two", *place).mapInArrow(_later_edges, _PATHS)
             .groupBy("doc", "row").agg(F.collect_list(F.struct("start", "edges", "source", "source_start")).alias("paths")))
 
 
-def cut_words(text: bytes, later: np.ndarray, length: int) -> tuple[int, bytes]:
-    """How many words the text has, and those not covered by a later path, joined by one space."""
-    words = text.split()
+def words_outside(words: list[bytes], first: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """The words that no span covers."""
+    if not len(first):
+        return words
     change = np.zeros(len(words) + 1, np.int64)
-    np.add.at(change, later[:, 2], 1)
-    np.add.at(change, later[:, 2] + later[:, 3] + length - 1, -1)
-    kept = np.flatnonzero(np.cumsum(change)[:-1] == 0)
-    return len(words), b" ".join(words if len(kept) == len(words) else [words[i] for i in kept.tolist()])
+    np.add.at(change, first, 1)
+    np.add.at(change, first + sizes, -1)
+    return [words[i] for i in np.flatnonzero(np.cumsum(change)[:-1] == 0).tolist()]
 
 
 def remove_repeated_words(docs: DataFrame, length: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -340,29 +352,33 @@ def remove_repeated_words(docs: DataFrame, length: int = 20, id_col: str = "doc_
         raise ValueError(f"length must be at least {_ANCHOR}")
     own, (own_id, own_text) = set_aside(docs, id_col, text_col)
     text = F.coalesce(F.col(own_text), F.lit("")).cast("binary")
-    # All joins deal the same rows by the same two columns, so Spark can move the texts once.
     keyed = own.withColumn("doc", F.coalesce(F.col(own_id).cast("bigint"), F.lit(_NO_ID))).withColumn(
         "row", F.shiftrightunsigned(F.xxhash64(text), 33))  # tells texts with the same id apart
-
-    found = repeated_paths(keyed.select("doc", "row", text.alias("text")), length)
+    copies = saved(exact_copies(keyed.select("doc", "row", text.alias("text"))))
+    # The id comes along so that all joins deal the same columns, and Spark can move the texts once.
+    texts = keyed.join(copies, ["doc", "row"], "left_anti").select("doc", "row", text.alias("text"), own_id)
+    found = repeated_paths(texts, length).unionByName(copies, allowMissingColumns=True)
 
     @F.arrow_udf("n_words bigint, n_removed bigint, kept_text string, "
                  "repeats array<struct<first_word: bigint, n_words: bigint, source_id: bigint, source_word: bigint>>")
-    def cut(texts: pa.Array, later: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, later: pa.Array, originals: pa.Array) -> pa.Array:
         rows = []
-        for t, found in zip(texts, later):
+        for t, found, original in zip(texts, later, originals.to_pylist()):
+            words = t.as_buffer().to_pybytes().split()
             own = np.zeros((len(found.values) if found.is_valid else 0, 6), np.int64)
-            if len(own):
+            if original is not None and len(words) >= length:
+                own = np.array([[0, 0, 0, len(words) - length + 1, original, 0]])
+            elif len(own):
                 own[:, 2:] = np.column_stack([found.values.field(i).to_numpy() for i in range(4)])
                 own = paths(own)
-            n, kept = cut_words(t.as_buffer().to_pybytes(), own, length)
+            kept = words_outside(words, own[:, 2], own[:, 3] + length - 1)
             spans = [{"first_word": a, "n_words": b + length - 1, "source_id": None if s == _NO_ID else s, "source_word": w}
                      for a, b, s, w in own[:, 2:].tolist()]
-            rows.append({"n_words": n, "n_removed": n - (kept.count(b" ") + 1 if kept else 0), "kept_text": kept.decode(),
+            rows.append({"n_words": len(words), "n_removed": len(words) - len(kept), "kept_text": b" ".join(kept).decode(),
                          "repeats": spans})
         return pa.array(rows, _CUT)
 
     added = ["n_words", "n_removed", "kept_text", "repeats"]
-    result = keyed.join(found, ["doc", "row"], "left").withColumn("_cut", cut.asNondeterministic()(text, F.col("paths")))
+    result = keyed.join(found, ["doc", "row"], "left").withColumn("_cut", cut.asNondeterministic()(text, F.col("paths"), F.col("original")))
     return result.select(*[c for c, name in zip(as_given(docs), docs.columns) if name not in added],
                          *[F.col(f"_cut.{name}") for name in added])
