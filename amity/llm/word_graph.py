@@ -183,6 +183,7 @@ def paths(places: np.ndarray) -> np.ndarray:
     Rows are document, row, start, edges, source and the start there; so are the results.
     """
     places = places[np.lexsort(places.T[2::-1])]
+    places = places[np.concatenate(([True], (places[1:] != places[:-1]).any(axis=1)))[:len(places)]]
     doc, row, start, edges, source, source_start = places.T
     follows = ((doc[1:] == doc[:-1]) & (row[1:] == row[:-1]) & (source[1:] == source[:-1])
                & (start[1:] == start[:-1] + edges[:-1]) & (source_start[1:] == source_start[:-1] + edges[:-1]))
@@ -193,14 +194,15 @@ def paths(places: np.ndarray) -> np.ndarray:
 
 
 def later_paths(places: np.ndarray, same: np.ndarray) -> np.ndarray:
-    """The paths of all places but the earliest of each group.
+    """The paths of all places but the earliest of each group, which rows that repeat may hold twice.
 
     Rows are document, row, start and edges, sorted by group and place; ``same`` tells for each
     row but the first whether it belongs to the group of the one before.
     """
     leads = np.concatenate(([True], ~same))[:len(places)]
     source = places[leads][np.cumsum(leads) - 1]
-    return paths(np.column_stack((places, source[:, 0], source[:, 2]))[~leads])
+    later = (places[:, :3] != source[:, :3]).any(axis=1)
+    return paths(np.column_stack((places, source[:, 0], source[:, 2]))[later])
 
 
 def _settled(schema: str, found: np.ndarray) -> pa.RecordBatch:
