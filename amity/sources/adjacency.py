@@ -96,6 +96,11 @@ def read_adjacency(lines: DataFrame) -> DataFrame:
     return friend_sets(adjacency_edges(lines))
 
 
+def line_reasons(lines: DataFrame) -> DataFrame:
+    """``(file, line_no, reason)`` for every line; the reason is null where the reader uses it."""
+    return _parsed(lines).select("file", "line_no", "reason")
+
+
 def quarantine_adjacency_lines(lines: DataFrame) -> DataFrame:
     """Every distinct ``(file, line_no)`` line the reader does not use, with the reason.
 

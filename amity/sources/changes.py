@@ -48,6 +48,11 @@ def clean_friendship_changes(changes: DataFrame) -> DataFrame:
                     "event_time", "ingest_time"))
 
 
+def event_reasons(changes: DataFrame) -> DataFrame:
+    """``(event_id, reason)`` for every received event; the reason is null for a clean one."""
+    return changes.select("event_id", _reject_reason().alias("reason"))
+
+
 def friendship_change_quarantine(changes: DataFrame) -> DataFrame:
     """One row per distinct event that cannot be applied, with the first failing reason."""
     events = _distinct_events(changes)

@@ -64,13 +64,21 @@ def read_profiles(lines: DataFrame) -> DataFrame:
     return one_row_per_id(rows)
 
 
-def quarantine_profile_lines(lines: DataFrame) -> DataFrame:
-    """Lines dropped or read only partly: ``bad_id``, ``short`` (< 10 fields), ``long`` (> 10)."""
-    df = with_user_id(split_fields(lines))
+def _with_reason(lines: DataFrame) -> DataFrame:
     reason = (F.when(~F.col("id_ok"), F.lit(REASON_BAD_ID))
               .when(F.col("n_fields") < 10, F.lit(REASON_SHORT))
               .when(F.col("n_fields") > 10, F.lit(REASON_LONG)))
-    return (df.withColumn("reason", reason)
+    return with_user_id(split_fields(lines)).withColumn("reason", reason)
+
+
+def line_reasons(lines: DataFrame) -> DataFrame:
+    """``(file, line_no, reason)`` for every line; the reason is null for a line of ten fields with an id."""
+    return _with_reason(lines).select("file", "line_no", "reason")
+
+
+def quarantine_profile_lines(lines: DataFrame) -> DataFrame:
+    """Lines dropped or read only partly: ``bad_id``, ``short`` (< 10 fields), ``long`` (> 10)."""
+    return (_with_reason(lines)
             .where(F.col("reason").isNotNull())
             .select("file", "line_no", "line", "reason")
             .transform(one_row_per_line))
