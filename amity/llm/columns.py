@@ -15,6 +15,10 @@ def set_aside(df: DataFrame, *wanted: str) -> tuple[DataFrame, list[str]]:
     return df.toDF(*names), [names[df.columns.index(w)] for w in wanted]
 
 
-def as_given(df: DataFrame) -> list[Column]:
-    """The columns that ``set_aside`` renamed, under the names they have in ``df``."""
-    return [F.col(f"_in{i}").alias(name) for i, name in enumerate(df.columns)]
+def as_given(df: DataFrame, *added: str) -> list[Column]:
+    """The columns that ``set_aside`` renamed, under the names they have in ``df``.
+
+    Those named like one of the ``added`` columns are left out: the operator's result replaces them.
+    """
+    taken = {name.lower() for name in added}
+    return [F.col(f"_in{i}").alias(name) for i, name in enumerate(df.columns) if name.lower() not in taken]

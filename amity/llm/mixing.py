@@ -98,7 +98,8 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_passes
     their own. A source without tokens is read once. In the last, partial pass whole documents
     are taken until the budget is spent. Repeated rows are documents of their own. A source
     is a named corpus: one row per source is held by the driver, documents never are.
-    Tokens are the ids that ``tokenizer_file`` gives, or words without one.
+    Tokens are the ids that ``tokenizer_file`` gives, or words without one. Columns of ``docs`` called
+    ``pass`` or ``position`` are replaced.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -155,4 +156,4 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_passes
             # Blocks differ a little in size, so the last pass may end just past its share.
             .withColumn("position", F.least(F.lit(1.0), (
                 F.col("pass") + (block_rank(F.col("pass")) + spread) / blocks) / F.col("_passes")))
-            .select(*as_given(docs), "pass", "position"))
+            .select(*as_given(docs, "pass", "position"), "pass", "position"))

@@ -124,7 +124,7 @@ def _sequences(packed: DataFrame) -> int:
 def pack_sequences(items: DataFrame, capacity: int = CAPACITY, part_items: int = 100_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``items``, which have a ``length`` from 1 to ``capacity``.
 
-    Offsets leave no gaps. Other columns stay; repeated rows are items of their own. About
+    Offsets leave no gaps. Other columns stay, but those called like the new ones are replaced; repeated rows are items of their own. About
     ``part_items`` items are packed together, whatever their keys, so a task stays small.
     """
     checkpoint_root(items.sparkSession)
@@ -150,4 +150,4 @@ def pack_sequences(items: DataFrame, capacity: int = CAPACITY, part_items: int =
     number = (F.col("layer").cast("bigint") * (1 << 24) + F.col("part")) * (1 << 32) + F.col("slot")
     placed = reduce(DataFrame.unionByName, closed).select(
         "row", number.alias("sequence_id"), "offset")
-    return own.join(placed, "row").select(*as_given(items), "sequence_id", "offset")
+    return own.join(placed, "row").select(*as_given(items, "sequence_id", "offset"), "sequence_id", "offset")

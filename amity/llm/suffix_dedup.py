@@ -26,9 +26,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from amity.llm.columns import as_given, set_aside
+from amity.llm.repeats import repeated_keys
 from amity.llm.storage import portions
+from amity.session import saved
 
 LENGTH = 100
 _GRAM = 24  # bytes of the short strings that are hashed
@@ -146,37 +149,6 @@ def text_keys(text: bytes, length: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _keys(rows: DataFrame, length: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, text=1):
-            keys = [text_keys(t.as_buffer().to_pybytes(), length) if t.is_valid else np.empty(0, np.uint64)
-                    for t in batch.column(1)]
-            owner = np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64)), pa.array(owner)],
-                names=["key", "row"])
-
-    return rows.select("row", "text").mapInArrow(run, "key bigint, row bigint")
-
-
-def _repeated_keys(keys: DataFrame, crowded: int) -> DataFrame:
-    """The rows of ``keys`` whose key occurs more than once, and whether more than ``crowded`` times."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
-        if not parts:
-            return
-        key, row = (np.concatenate(c) for c in zip(*parts))
-        order = np.argsort(key)
-        key, row = key[order], row[order]
-        edge = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
-        times = np.repeat(np.diff(edge), np.diff(edge))
-        twice = times > 1
-        yield pa.RecordBatch.from_arrays([pa.array(key[twice]), pa.array(row[twice]), pa.array(times[twice] > crowded)],
-                                         names=["key", "row", "crowded"])
-
-    return keys.repartition("key").mapInArrow(run, "key bigint, row bigint, crowded boolean")
-
-
 def _digests(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Two hashes of 64 bits of the ``length`` bytes from each position on."""
     words = np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
@@ -202,14 +174,12 @@ def earliest(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, windows[later]
 
 
-def _joined(windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first byte and end of the runs that windows of the same text form."""
-    row, start = windows[:, 3], windows[:, 4]
-    order = np.lexsort((start, row))
-    row, start = row[order], start[order]
-    cut = np.flatnonzero((row[1:] != row[:-1]) | (start[1:] > start[:-1] + 1))
+def _joined(windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document, row, first byte and end of the runs that windows of the same text form."""
+    doc, row, start = windows[np.lexsort((windows[:, 4], windows[:, 3], windows[:, 2])), 2:].T
+    cut = np.flatnonzero((doc[1:] != doc[:-1]) | (row[1:] != row[:-1]) | (start[1:] > start[:-1] + 1))
     a, b = np.concatenate(([0], cut + 1))[:len(row)], np.concatenate((cut, [len(row) - 1]))[:len(row)]
-    return row[a], start[a], start[b] + length
+    return doc[a], row[a], start[a], start[b] + length
 
 
 _MOVED = "key bigint, doc_id bigint, row bigint, start bigint, stretch binary, second bigint, end bigint"
@@ -246,7 +216,7 @@ def _stretches(rows: DataFrame, length: int) -> DataFrame:
                         alone = np.isin(key, many)
                         wanted &= ~alone
                         begin = np.flatnonzero(np.repeat(alone, last - first))
-                        own = np.full(len(begin), doc_id.as_py() if doc_id.is_valid else _NO_ID, dtype=np.int64)
+                        own = np.full(len(begin), doc_id.as_py(), dtype=np.int64)
                         single.append(np.column_stack((*_digests(part, begin, length), own,
                                                        np.full(len(begin), row.as_py(), dtype=np.int64), at + begin)))
                     for i in np.flatnonzero(wanted).tolist():
@@ -258,10 +228,10 @@ def _stretches(rows: DataFrame, length: int) -> DataFrame:
             if len(ahead):
                 yield _moved(len(ahead), **dict(zip(("key", "second", "doc_id", "row", "start"), ahead.T.copy())))
             if len(later):
-                row, start, end = _joined(later, length)
-                yield _moved(len(row), key=row, row=row, start=start, end=end)
+                doc, row, start, end = _joined(later, length)
+                yield _moved(len(row), key=row, doc_id=doc, row=row, start=start, end=end)
 
-    return rows.select("doc_id", "row", F.col("text").cast("binary"), "keys", "crowded").mapInArrow(run, _MOVED)
+    return rows.mapInArrow(run, _MOVED)
 
 
 def later_windows(places: list[tuple[int, int, int]], stretches: list[bytes],
@@ -312,7 +282,7 @@ def _sorted_together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[t
     stretches: list[bytes] = []
     size, last = 0, None
     for batch in batches:
-        columns = (batch.column(i).fill_null(_NO_ID).to_pylist() for i in (1, 2, 3))
+        columns = (batch.column(i).to_pylist() for i in (1, 2, 3))
         for key, place, stretch in zip(batch.column(0).to_pylist(), zip(*columns), batch.column(4).to_pylist()):
             if size >= _SORT_BYTES and key != last:
                 yield places, stretches
@@ -324,8 +294,8 @@ def _sorted_together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[t
         yield places, stretches
 
 
-def _found(row: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(row), pa.array(first), pa.array(end)], names=["row", "first", "end"])
+def _found(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc", "row", "first", "end"])
 
 
 def _spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -344,7 +314,7 @@ def _spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
             settled, single = batch.column(6).is_valid(), batch.column(5).is_valid()
             done = batch.filter(settled)
             if len(done):
-                ready.append(_found(*(done.column(i).to_numpy() for i in (2, 3, 6))))
+                ready.append(_found(*(done.column(i).to_numpy() for i in (1, 2, 3, 6))))
             part = batch.filter(single)
             if len(part):
                 held = np.concatenate((held, np.column_stack([part.column(i).to_numpy() for i in (0, 5, 1, 2, 3)])))
@@ -355,35 +325,39 @@ def _spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
             yield batch.filter(batch.column(4).is_valid())
 
     for places, stretches in _sorted_together(with_text()):
-        found = [(*places[i][1:], a, b) for i, a, b in later_windows(places, stretches, length)]
+        found = [(*places[i], a, b) for i, a, b in later_windows(places, stretches, length)]
         if found:
-            row, start, a, b = (np.array(c, dtype=np.int64) for c in zip(*found))
-            yield _found(row, start + a, start + b + length - 1)
+            doc, row, start, a, b = (np.array(c, dtype=np.int64) for c in zip(*found))
+            yield _found(doc, row, start + a, start + b + length - 1)
         yield from ready
         ready.clear()
     settle(held)
     yield from ready
 
 
-def filed_windows(keyed: DataFrame, length: int, id_col: str, text_col: str, crowded: int = CROWDED) -> DataFrame:
+def filed_windows(keyed: DataFrame, length: int, text_col: str, crowded: int = CROWDED) -> DataFrame:
     """All windows that may stand elsewhere too, under keys that equal windows share."""
-    doc_id = F.col(id_col).cast("bigint").alias("doc_id")
     text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    keys = (_repeated_keys(_keys(keyed.select(F.col("_row").alias("row"), text), length), crowded)
-            .groupBy(F.col("row").alias("_row"))
-            .agg(F.collect_set("key").alias("keys"), F.collect_set(F.when(F.col("crowded"), F.col("key"))).alias("crowded")))
-    return _stretches(keyed.join(keys, "_row").select(
-        F.col("_row").alias("row"), doc_id, text, keys["keys"], keys["crowded"]), length)
-
-
-def repeated_spans(keyed: DataFrame, length: int, id_col: str, text_col: str, crowded: int = CROWDED) -> DataFrame:
-    """``(_row, spans)``: the byte ranges to remove from each text that has any.
-
-    ``keyed`` has ``_row``, a hash of id and text, besides its id and text.
+    # Few keys repeat. They are saved, so the planner can split the rows of a very frequent one.
+    places = saved(repeated_keys(keyed.select("doc", "row", text), lambda text: text_keys(text, length)))
+    many = saved(places.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > crowded))
+    keys = (places.join(many, "key", "left").groupBy("doc", "row")
+            .agg(F.collect_set("key").alias("keys"), F.collect_set(F.when(F.col("_n").isNotNull(), F.col("key"))).alias("crowded")))
+    # With a hash of the other columns, this join deals the same columns as the one that cuts the
+    # texts, and Spark moves them once.
+    rest = [f.name for f in keyed.schema if isinstance(f.dataType, AtomicType) and f.name not in ("doc", "row", text_col)]
+    return _stretches(keyed.join(keys, ["doc", "row"]).select(
+        "doc", "row", text.cast("binary"), "keys", "crowded", F.xxhash64(F.lit(0), *rest)), length)
+
+
+def repeated_spans(keyed: DataFrame, length: int, text_col: str, crowded: int = CROWDED) -> DataFrame:
+    """``(doc, row, spans)``: the byte ranges to remove from each text that has any.
+
+    ``keyed`` has ``doc`` and ``row``, which order and name the texts.
     """
-    ranges = filed_windows(keyed, length, id_col, text_col, crowded).repartition("key").sortWithinPartitions(
-        "key").mapInArrow(lambda batches: _spans(batches, length), "row bigint, first bigint, end bigint")
-    return ranges.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+    ranges = filed_windows(keyed, length, text_col, crowded).repartition("key").sortWithinPartitions(
+        "key").mapInArrow(lambda batches: _spans(batches, length), "doc bigint, row bigint, first bigint, end bigint")
+    return ranges.groupBy("doc", "row").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
 
 def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int]:
@@ -405,13 +379,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     Documents are ordered by id, those without one first, then by a hash.
     Null texts are empty; texts shorter than ``length`` never change. Rows that repeat both
     id and text count as one document and get the same result. A cut may fall inside a
-    character, so ``kept`` is binary.
+    character, so ``kept`` is binary. Columns of ``docs`` called like the new ones are replaced.
     """
     if length < 2 * _GRAM:
         raise ValueError(f"length must be at least {2 * _GRAM}")
     own, (own_id, own_text) = set_aside(docs, id_col, text_col)
     return _cut_rows(own, length, own_id, own_text).select(
-        *as_given(docs), F.octet_length(F.coalesce(own_text, F.lit(""))).cast("bigint").alias("n_bytes"),
+        *as_given(docs, "n_bytes", "n_removed", "n_spans", "kept"), F.octet_length(F.coalesce(own_text, F.lit(""))).cast("bigint").alias("n_bytes"),
         "_cut.n_removed", "_cut.n_spans", "_cut.kept")
 
 
@@ -421,9 +395,8 @@ def _cut_rows(own: DataFrame, length: int, id_col: str, text_col: str, as_text:
     With ``as_text`` these are a string, without the characters that a cut has split.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    # Both joins deal the same rows by the same hash, so Spark can move the texts once.
-    keyed = own.withColumn("_row", F.xxhash64(F.col(id_col).cast("bigint"), text))
-    spans = repeated_spans(keyed, length, id_col, text_col)
+    keyed = own.withColumn("doc", F.coalesce(F.col(id_col).cast("bigint"), F.lit(_NO_ID))).withColumn("row", F.xxhash64(text))
+    spans = repeated_spans(keyed, length, text_col)
 
     @F.arrow_udf(f"n_removed bigint, n_spans bigint, kept {'string' if as_text else 'binary'}")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -437,7 +410,7 @@ def _cut_rows(own: DataFrame, length: int, id_col: str, text_col: str, as_text:
                                           names=["n_removed", "n_spans", "kept"])
 
     # Called non-deterministic, a filter on the result does not run the function once more.
-    return keyed.join(spans, "_row", "left").withColumn(
+    return keyed.join(spans, ["doc", "row"], "left").withColumn(
         "_cut", cut.asNondeterministic()(text.cast("binary"), F.col("spans")))
 
 

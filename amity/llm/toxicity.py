@@ -208,7 +208,8 @@ def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text",
           score_col: str = "toxicity") -> DataFrame:
     """``docs`` with a score from 0 to 1; from 0.5 on a text counts as toxic.
 
-    Null and empty texts score 0. Without a model every score is 0.
+    Null and empty texts score 0. Without a model every score is 0. A column of ``docs`` called like
+    ``score_col`` is replaced.
     """
     if model is None:
         return docs.withColumn(score_col, F.lit(0.0))

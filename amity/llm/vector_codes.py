@@ -141,8 +141,7 @@ def encode_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         return pa.StructArray.from_arrays([pa.array(codes, pa.string()), pa.array(np.concatenate(errors))], names=["code", "error"])
 
     coded = kept.withColumn("_code", code.asNondeterministic()("_whole"))
-    given = [c for c, name in zip(as_given(vectors), vectors.columns) if name not in ("code", "error")]
-    return coded.select(*given, "_code.code", "_code.error"), books
+    return coded.select(*as_given(vectors, "code", "error"), "_code.code", "_code.error"), books
 
 
 def with_group_error(coded: DataFrame, group_col: str, error_col: str = "error", total_col: str = "group_error") -> DataFrame:

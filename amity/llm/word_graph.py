@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.llm.columns import as_given, set_aside
+from amity.llm.repeats import repeated_keys, text_bytes
 from amity.llm.storage import portions
 from amity.session import saved
 
@@ -118,60 +119,6 @@ def edge_anchors(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     return anchors, short[short == _sliding(np.concatenate((beyond, anchors, beyond)), width, np.maximum)]
 
 
-def _texts(batch: pa.RecordBatch) -> list[bytes]:
-    return [t.as_buffer().to_pybytes() for t in batch.column("text")]
-
-
-def _numbers(types: str, n: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """``n`` rows of whole numbers; columns not given are null."""
-    names = [part.split()[0] for part in types.split(", ")]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(columns[c], pa.int64()) if c in columns else pa.nulls(n, pa.int64()) for c in names], names=names)
-
-
-_ANCHORS = "deal bigint, key bigint, doc bigint, row bigint"
-
-
-def _anchor_rows(texts: DataFrame, length: int) -> DataFrame:
-    """The anchors of each text, dealt by themselves.
-
-    Those that repeat within a batch are settled: they have a ``key`` and are dealt by text. One
-    row without a text then stands for them among the other batches' rows.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, text=2):
-            keys = [edge_anchors(word_hashes(t, _ODD[0]), length)[1].view(np.int64) for t in _texts(batch)]
-            key, sizes = np.concatenate([np.empty(0, np.int64), *keys]), [len(k) for k in keys]
-            doc, row = (np.repeat(batch.column(i).to_numpy(), sizes) for i in (0, 1))
-            heads, back, times = np.unique(key, return_inverse=True, return_counts=True)
-            many = times[back] > 1
-            yield _numbers(_ANCHORS, int((~many).sum()), deal=key[~many], doc=doc[~many], row=row[~many])
-            yield _numbers(_ANCHORS, int(many.sum()), deal=row[many], key=key[many], doc=doc[many], row=row[many])
-            yield _numbers(_ANCHORS, int((times > 1).sum()), deal=heads[times > 1])
-
-    return texts.mapInArrow(run, _ANCHORS)
-
-
-def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(doc, row, key)`` of the anchors with more than one place, from rows sorted by ``deal``."""
-    held = None
-    for batch in batches:
-        settled = batch.column("key").is_valid()
-        yield batch.filter(settled).select(["doc", "row", "key"])
-        part = batch.filter(pc.invert(settled))
-        if held is not None:
-            part = pa.Table.from_batches([held, part]).combine_chunks().to_batches()[0]
-        if not len(part):
-            continue
-        key = part.column("deal").to_numpy()
-        same = key[1:] == key[:-1]
-        twice = np.concatenate((same, [False])) | np.concatenate(([False], same))
-        ready = part.filter(pc.and_(pa.array(twice), part.column("row").is_valid()))
-        yield pa.RecordBatch.from_arrays([ready.column(c) for c in ("doc", "row", "deal")], names=["doc", "row", "key"])
-        # The next batch may go on with the last key. A row that is out already leaves only its key.
-        held = _numbers(_ANCHORS, 1, deal=key[-1:]) if twice[-1] else part.slice(len(part) - 1)
-
-
 _PATHS = "doc bigint, row bigint, start bigint, edges bigint, source bigint, source_start bigint"
 _RUNS = "one bigint, hashes binary, " + _PATHS
 _EDGES = "one bigint, two bigint, " + _PATHS
@@ -224,7 +171,7 @@ def _run_rows(texts: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, text=2):
             found = [np.empty((0, 6), np.int64)]
-            for doc, row, text, keys in zip(batch.column("doc").to_numpy(), batch.column("row").to_numpy(), _texts(batch),
+            for doc, row, text, keys in zip(batch.column("doc").to_numpy(), batch.column("row").to_numpy(), text_bytes(batch),
                                             batch.column("keys")):
                 words = word_hashes(text, _ODD[0])
                 anchors = edge_anchors(words, length)[0]
@@ -319,8 +266,7 @@ def repeated_paths(texts: DataFrame, length: int) -> DataFrame:
     ``texts`` has ``doc`` and ``row``, which order and name the texts, and ``text`` in UTF-8.
     """
     place = ["doc", "row", "start"]
-    anchors = (_anchor_rows(texts, length).repartition("deal").sortWithinPartitions("deal")
-               .mapInArrow(_repeated_anchors, "doc bigint, row bigint, key bigint")
+    anchors = (repeated_keys(texts, lambda text: edge_anchors(word_hashes(text, _ODD[0]), length)[1])
                .groupBy("doc", "row").agg(F.collect_set("key").alias("keys")))
     return (_run_rows(texts.join(anchors, ["doc", "row"]), length)
             .repartition("one").sortWithinPartitions("one", *place).mapInArrow(_edge_rows, _EDGES)
@@ -382,5 +328,5 @@ def remove_repeated_words(docs: DataFrame, length: int = 20, id_col: str = "doc_
 
     added = ["n_words", "n_removed", "kept_text", "repeats"]
     result = keyed.join(found, ["doc", "row"], "left").withColumn("_cut", cut.asNondeterministic()(text, F.col("paths"), F.col("original")))
-    return result.select(*[c for c, name in zip(as_given(docs), docs.columns) if name not in added],
+    return result.select(*as_given(docs, *added),
                          *[F.col(f"_cut.{name}") for name in added])

@@ -113,13 +113,13 @@ def test_a_passage_in_many_documents_is_dealt_out(spark):
     passage = words(rng, 60)
     rows = [(i, f"{rng.random()} {words(rng, 30)} {rng.random()}{passage}{rng.random()} {words(rng, 30)}") for i in range(300)]
     docs = spark.createDataFrame(rows + rows[:3], "doc_id bigint, text string").repartition(4).withColumn(
-        "_row", F.xxhash64("doc_id", "text")).cache()
-    filed = suffix_dedup.filed_windows(docs, 100, "doc_id", "text", crowded=20)
+        "row", F.xxhash64("text")).withColumn("doc", F.col("doc_id")).cache()
+    filed = suffix_dedup.filed_windows(docs, 100, "text", crowded=20)
     assert filed.where("end is null").groupBy("key").count().agg(F.max("count")).first()[0] <= 40
 
     def removed(crowded):
-        spans = suffix_dedup.repeated_spans(docs, 100, "doc_id", "text", crowded).collect()
-        return {r["_row"]: {i for s in r["spans"] for i in range(s["first"], s["end"])} for r in spans}
+        spans = suffix_dedup.repeated_spans(docs, 100, "text", crowded).collect()
+        return {r["doc"]: {i for s in r["spans"] for i in range(s["first"], s["end"])} for r in spans}
 
     assert len(removed(20)) == 299 and removed(20) == removed(10**9)
 
