@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.llm import mixing, packing, simhash, suffix_dedup, toxicity
+from amity.llm.columns import as_given, set_aside
 from amity.llm.tokens import tokenizer_path
 from amity.session import shared_folder
 from amity.sources.tables import load_table
@@ -34,7 +35,9 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document, those of small sources up to one and a half times, for a more even mix."""
-    return mixing.mix_sources(docs, max_passes=1.5, tokenizer_file=tokenizer_path("word_bpe_49k.json")).select(*docs.columns)
+    own, (source, doc_id, text) = set_aside(docs, "source", "doc_id", "text")
+    return mixing.mix_sources(own, max_passes=1.5, source_col=source, id_col=doc_id, text_col=text,
+                              tokenizer_file=tokenizer_path("word_bpe_49k.json")).select(as_given(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
