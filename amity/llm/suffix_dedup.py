@@ -395,7 +395,9 @@ def _cut_rows(own: DataFrame, length: int, id_col: str, text_col: str, as_text:
     With ``as_text`` these are a string, without the characters that a cut has split.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = own.withColumn("doc", F.coalesce(F.col(id_col).cast("bigint"), F.lit(_NO_ID))).withColumn("row", F.xxhash64(text))
+    # Rows also deal out what is settled, so copies of a text must not share a number.
+    keyed = own.withColumn("doc", F.coalesce(F.col(id_col).cast("bigint"), F.lit(_NO_ID))).withColumn(
+        "row", F.xxhash64("doc", text))
     spans = repeated_spans(keyed, length, text_col)
 
     @F.arrow_udf(f"n_removed bigint, n_spans bigint, kept {'string' if as_text else 'binary'}")
