@@ -1,9 +1,10 @@
-"""Command-line entry points for the four classic jobs.
+"""Command-line entry points for the four classic jobs and for recommendations.
 
     python -m amity.cli mutual-friends ADJACENCY OUTPUT
     python -m amity.cli top-pairs MUTUAL_REPORT OUTPUT
     python -m amity.cli pair-details MUTUAL_REPORT PROFILES OUTPUT USER1 USER2
     python -m amity.cli youngest-friends ADJACENCY PROFILES OUTPUT
+    python -m amity.cli recommend ADJACENCY OUTPUT USER
 
 Inputs are folders (or files) of export text: adjacency lines, user-data CSV lines
 and saved mutual-friends reports. Each job writes its report lines to a new output
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from amity.functions import reports
 from amity.operators import graph, profiles as prof, ranking
+from amity.operators.recommendation import recommendations_for_user
 from amity.plans import classic
-from amity.session import build_session
+from amity.session import build_session, saved
 from amity.sources import adjacency, profiles as prof_src, text
 
 
@@ -50,6 +52,11 @@ def _parser() -> argparse.ArgumentParser:
     y.add_argument("output")
     y.add_argument("--quarantine", help="folder for adjacency lines that are not used")
     y.add_argument("--profile-quarantine", help="folder for user-data lines not fully read")
+    r = sub.add_parser("recommend", help="everyone whom one user could befriend, by mutual friends")
+    r.add_argument("adjacency")
+    r.add_argument("output")
+    r.add_argument("user", type=int)
+    r.add_argument("--quarantine", help="folder for adjacency lines that are not used")
     p.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     return p
 
@@ -88,6 +95,9 @@ def run(argv: list[str]) -> int:
         d = classic.details_from_saved_mutual(mutual, people, args.user1, args.user2)
         text.write_lines(d.select(reports.pair_details_line(
             F.col("user_a"), F.col("user_b"), F.col("labels"))), args.output)
+    elif args.job == "recommend":
+        edges = saved(_adjacency_edges(spark, args.adjacency, args.quarantine))
+        text.write_table(recommendations_for_user(edges, graph.mutual_graph(edges), args.user), args.output)
     else:
         edges = _adjacency_edges(spark, args.adjacency, args.quarantine)
         people = _people(spark, args.profiles, args.profile_quarantine)

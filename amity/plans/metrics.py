@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.operators import graph, metrics, ranking
+from amity.operators import graph, metrics, ranking, recommendation
 from amity.operators import profiles as prof
 from amity.plans import inputs
 
 TOP_K = 10
+#: Whom to answer for when no user is named: the first hub user.
+DEFAULT_USER_ID = 100000000001
 
 
 def degree_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,17 @@ def friend_recommendations(spark: SparkSession, data_dir: str, k: int = TOP_K) -
     return metrics.friend_recommendations(e, graph.mutual_graph(e), k)
 
 
+def friend_recommendations_for_user(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER_ID) -> DataFrame:
+    """Everyone whom one user could befriend, by the number of mutual friends."""
+    e = inputs.edges(spark, data_dir)
+    return recommendation.recommendations_for_user(e, inputs.materialized(graph.mutual_graph(e)), user_id)
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Per position in the list, how many recommendations from the snapshot users followed later."""
+    return recommendation.followed_recommendations(friend_recommendations(spark, data_dir, k), inputs.clean_changes(spark, data_dir))
+
+
 def best_friend_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.best_friend_per_user(graph.mutual_friends(inputs.edges(spark, data_dir)))
 
