@@ -76,3 +76,14 @@ def saved(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, purpose: str = "round") -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint folder and read it from there.
+
+    For loops of many rounds. A checkpoint keeps what the planner has worked out about its columns,
+    and that can double from round to round until planning takes all the time; a file starts afresh.
+    """
+    folder = shared_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
