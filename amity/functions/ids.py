@@ -6,6 +6,8 @@ generated code next to the scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +48,8 @@ def is_valid_id(token: Column) -> Column:
 def id_value(token: Column) -> Column:
     """The BIGINT value of a token that passed ``is_valid_id`` (null otherwise)."""
     return F.when(is_valid_id(token), _significant_digits(token).cast("bigint"))
+
+
+def means_one_of(text: Column, ids: Iterable[int]) -> Column:
+    """True when ``text`` is one of ``ids``, whatever its padding and leading zeros."""
+    return _significant_digits(strip_ws(text)).isin([str(i) for i in ids])

@@ -443,3 +443,46 @@ SELECT CAST(event_time AS DATE) AS day,
        count(DISTINCT user_id) AS active_users
 FROM clean WHERE epoch_us(ingest_time) - epoch_us(event_time) <= CAST(48 AS BIGINT) * 3600 * 1000000
 GROUP BY 1"""
+
+ACTIVITY_SESSIONS_SQL = _with(_ADJ_LINES, _CHANGES) + """,
+timely AS (
+  SELECT *, epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY user_id ORDER BY event_time, event_id) AS pause
+  FROM clean WHERE epoch_us(ingest_time) - epoch_us(event_time) <= CAST(48 AS BIGINT) * 3600 * 1000000
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE pause > 1800000000) OVER (PARTITION BY user_id ORDER BY event_time, event_id) AS session
+  FROM timely
+)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*) FILTER (WHERE action = 'add') AS adds, count(*) FILTER (WHERE action = 'remove') AS removes
+FROM numbered GROUP BY user_id, session"""
+
+LOOKUP_ANSWERS_AT_REQUEST_TIME_SQL = _with(_ADJ_LINES, _CHANGES) + """,
+asked AS (
+  SELECT request_id, requested_at, CASE WHEN user2 IS NOT NULL THEN least(user1, user2) END AS user_a,
+         CASE WHEN user2 IS NOT NULL THEN greatest(user1, user2) END AS user_b
+  FROM pair_lookups
+),
+sides AS (SELECT request_id, requested_at, user_a AS user_id FROM asked UNION SELECT request_id, requested_at, user_b FROM asked),
+told AS (
+  SELECT s.request_id, s.user_id, c.friend_id, arg_max(c.action, (c.event_time, c.event_id)) AS action
+  FROM sides s JOIN clean c ON c.user_id = s.user_id AND c.event_time <= s.requested_at GROUP BY ALL
+),
+listed AS (
+  SELECT request_id, user_id, friend_id FROM told WHERE action = 'add'
+  UNION ALL
+  SELECT s.request_id, s.user_id, e.friend_id FROM sides s JOIN edges e USING (user_id)
+  WHERE NOT EXISTS (SELECT 1 FROM told t WHERE t.request_id = s.request_id AND t.user_id = s.user_id AND t.friend_id = e.friend_id)
+),
+linked AS (
+  SELECT a.request_id FROM asked a JOIN listed x ON x.request_id = a.request_id AND x.user_id = a.user_a AND x.friend_id = a.user_b
+  JOIN listed y ON y.request_id = a.request_id AND y.user_id = a.user_b AND y.friend_id = a.user_a WHERE a.user_a < a.user_b
+),
+common AS (
+  SELECT a.request_id, list(x.friend_id ORDER BY x.friend_id) AS friends
+  FROM asked a JOIN listed x ON x.request_id = a.request_id AND x.user_id = a.user_a
+  JOIN listed y ON y.request_id = a.request_id AND y.user_id = a.user_b AND y.friend_id = x.friend_id GROUP BY 1
+)
+SELECT a.request_id, a.requested_at, a.user_a, a.user_b, l.request_id IS NOT NULL AS connected,
+       CASE WHEN l.request_id IS NOT NULL THEN coalesce(c.friends, []) END AS mutual_friends
+FROM asked a LEFT JOIN linked l USING (request_id) LEFT JOIN common c USING (request_id)"""

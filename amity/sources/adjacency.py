@@ -21,10 +21,12 @@ through a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.functions.ids import drop_final_cr, id_value, is_valid_id, strip_ws
+from amity.functions.ids import drop_final_cr, id_value, is_valid_id, means_one_of, strip_ws
 from amity.sources.tables import one_row_per_line, spread
 
 REASON_FIELD_COUNT = "field_count"
@@ -112,6 +114,26 @@ def quarantine_adjacency_lines(lines: DataFrame) -> DataFrame:
             .transform(one_row_per_line))
 
 
+def lines_without_users(lines: DataFrame, user_ids: Collection[int]) -> DataFrame:
+    """``lines`` without the users ``user_ids``, and in ``fate`` what became of each line.
+
+    A line owned by such a user is ``removed``, and so is an unusable line that names one anywhere. Other lines
+    that list one lose just those entries and are ``rewritten``; the rest is ``kept`` as it is. The text
+    of a removed line is left in place for the caller to drop.
+    """
+    start = F.length(F.substring_index("line", "\t", 1)) + 2
+    listed = F.substring(F.col("line"), start, F.length("line"))
+    end = F.regexp_extract(listed, r"\t*\r?\z", 0)
+    entries = F.split(F.substring(listed, F.lit(1), F.length(listed) - F.length(end)), ",", -1)
+    others = F.filter(entries, lambda t: ~means_one_of(t, user_ids))
+    rewritten = F.concat(F.substring(F.col("line"), F.lit(1), start - 1), F.array_join(others, ","), end)
+    named = F.exists(F.split("line", "[\t,]", -1), lambda t: means_one_of(t, user_ids))
+    owned = means_one_of(F.substring_index("line", "\t", 1), user_ids)
+    fate = F.when(owned | (named & F.col("reason").isNotNull()), "removed").when(named, "rewritten").otherwise("kept")
+    return _parsed(lines).withColumn("fate", fate).withColumn(
+        "line", F.when(F.col("fate") == "rewritten", rewritten).otherwise(F.col("line"))).select(*lines.columns, "fate")
+
+
 def adjacency_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
     """Read adjacency export files (a file or a folder) into ``(file, line_no, line)``.
 
