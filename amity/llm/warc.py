@@ -20,6 +20,7 @@ import re
 import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -217,29 +218,35 @@ def read_captures(index: DataFrame, urls: DataFrame, url_col: str = "url") -> Da
 
     asked = urls.select(F.col(url_col).cast("string").alias("url")).distinct().select(
         key_of("url").alias("url_key"), F.coalesce("url", F.lit("")).alias("url"), F.col("url").isNull().alias("no_url"))
-    # One row per index file, so the list of files is small next to the index itself.
-    files = index.select("index_folder", "index_file", "first_key", "last_key")
-    routed = asked.join(F.broadcast(files), F.col("url_key").between(F.col("first_key"), F.col("last_key"))).select(
-        "index_folder", "index_file", "url_key", "url", "no_url")
+    # One row per index file, each of which lists many captures: small enough for every task to bisect.
+    files = sorted(map(tuple, index.select("first_key", "last_key", "index_folder", "index_file").collect()))
+    first_keys = [f[0] for f in files]
+    reach = list(accumulate((f[1] for f in files), max))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened: tuple[str | None, IndexFile | None] = None, None
+        opened: dict[str, IndexFile] = {}
         for batch in batches:
             found = []
-            for folder, name, key, url, no_url in zip(*(c.to_pylist() for c in batch.columns)):
-                if opened[0] != name:
-                    opened = name, IndexFile(folder, name)
-                found += [(e[5], e[2], e[3], e[4]) for e in opened[1].entries(key) if e[1] == (None if no_url else url)]
+            for key, url, no_url in zip(*(c.to_pylist() for c in batch.columns)):
+                near = files[bisect_left(reach, key):bisect_right(first_keys, key)]
+                opened = {name: opened.get(name) or IndexFile(folder, name) for _, last, folder, name in near if last >= key}
+                found += [(e[5], e[2], e[3], e[4]) for file in opened.values() for e in file.entries(key)
+                          if e[1] == (None if no_url else url)]
             if found:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*found), (pa.string(), pa.string(), pa.int64(), pa.int64()))],
                     names=["folder", "data_file", "at", "size"])
 
-    places = (routed.repartitionByRange("index_file", "url_key").sortWithinPartitions("index_file", "url_key")
+    places = (asked.repartitionByRange(_read_tasks(index), "url_key", "url").sortWithinPartitions("url_key")
               .mapInArrow(find, "folder string, data_file string, at bigint, size bigint"))
     return read_ranges(places)
 
 
+def _read_tasks(df: DataFrame) -> int:
+    # Named outright: a place is a few bytes but stands for a whole record, so Spark would merge such tasks into one.
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def read_ranges(places: DataFrame) -> DataFrame:
     """The records at the given byte ranges, each file's in the order they lie in it."""
     kinds = {"page_id": pa.int64(), "url": pa.string(), "payload_bytes": pa.int64(), "payload_digest": pa.string(),
@@ -264,6 +271,6 @@ def read_ranges(places: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())],
                                                      names=list(kinds))
 
-    return places.repartitionByRange("data_file", "at").sortWithinPartitions("data_file", "at").mapInArrow(
+    return places.repartitionByRange(_read_tasks(places), "data_file", "at").sortWithinPartitions("data_file", "at").mapInArrow(
         read, "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, "
               "refers_to bigint, html string")

@@ -42,6 +42,18 @@ def test_empty_archives(spark):
     assert warc.read_captures(warc.write_index(warc.write_archives(none)), none).count() == 0
 
 
+def test_captures_are_found_in_several_indexes_by_many_tasks(spark):
+    """Pages made up for the test; one URL is in both indexes and over several blocks and files."""
+    pages = [spark.createDataFrame([(i, f"http://h{i % 7}.org/{i if i % 3 else 'same'}", f"<p>{i}</p>") for i in ids],
+                                   "page_id long, url string, html string") for ids in (range(60), range(40, 130))]
+    index = warc.write_index(warc.write_archives(pages[0]), block_entries=2).unionByName(
+        warc.write_index(warc.write_archives(pages[1]), block_entries=3))
+    got = warc.read_captures(index, pages[0].unionByName(pages[1]))
+    assert sorted(r["page_id"] for r in got.collect()) == sorted([*range(60), *range(40, 130)])
+    assert got.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert "NestedLoop" not in got._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("shard_rows", [40, 1000])
 def test_nearest_vectors(spark, shard_rows):
     rng = np.random.default_rng(1)
