@@ -167,3 +167,20 @@ def test_saved_report_reads_back_exactly(spark, scratch_dir):
     back = text.read_mutual_friends_text(spark, folder).collect()
     assert sorted(map(tuple, back)) == sorted(
         map(tuple, m.select("user_a", "user_b", "mutual_friends").collect()))
+
+
+def test_repeated_listings_change_no_shared_friends(spark):
+    lists = hub_graph(n=120, seed=7)
+    e = adjacency.adjacency_edges(lines_df(spark, as_lines(lists)))
+    twice = e.unionAll(e)
+    assert sorted(graph.mutual_friends(twice).collect()) == sorted(graph.mutual_friends(e).collect())
+    assert {(r[0], r[1]): tuple(r[2]) for r in graph.mutual_friends(twice).collect()} == expected_mutual(lists)
+
+
+def test_a_hub_has_few_later_neighbours(spark):
+    from amity.operators.graph import _later_neighbours
+    lists = hub_graph(n=400, seed=3)
+    pairs = {frozenset((u, v)) for u, friends in lists.items() for v in friends if u != v}
+    rows = _later_neighbours(adjacency.adjacency_edges(lines_df(spark, as_lines(lists)))).collect()
+    assert sum(len(r["_ids"]) for r in rows) == len(pairs)
+    assert max(len(r["_ids"]) for r in rows) <= (2 * len(pairs)) ** 0.5
