@@ -184,3 +184,15 @@ def test_a_hub_has_few_later_neighbours(spark):
     rows = _later_neighbours(adjacency.adjacency_edges(lines_df(spark, as_lines(lists)))).collect()
     assert sum(len(r["_ids"]) for r in rows) == len(pairs)
     assert max(len(r["_ids"]) for r in rows) <= (2 * len(pairs)) ** 0.5
+
+
+def test_two_step_counts_with_friend_lists_in_pieces(spark, monkeypatch):
+    from amity.operators import two_step
+    monkeypatch.setattr(two_step, "LIST_SIZE", 3)
+    lists = hub_graph(n=100, seed=9)
+    e = adjacency.adjacency_edges(lines_df(spark, as_lines(lists)))
+    nbr = brute.mutual_neighbors(lists)
+    got = metrics.two_step_counts(graph.mutual_graph(e), listed=e.withColumnRenamed("friend_id", "other_id")).collect()
+    assert {(r["user_id"], r["other_id"]): (r["paths"], r["listed"]) for r in got} == {
+        (u, w): (len(nbr[u] & nbr[w]), w in lists[u]) for u in nbr for w in nbr if u != w and nbr[u] & nbr[w]}
+    assert len(got) == len({(r["user_id"], r["other_id"]) for r in got})
