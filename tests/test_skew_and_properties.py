@@ -69,6 +69,18 @@ def test_hub_is_never_expanded_against_smaller_users(spark):
     assert pivots.where(F.col("_other") == HUB).count() > 0
 
 
+def test_hub_set_is_not_sent_with_each_pair(spark, monkeypatch):
+    lists = hub_graph()
+    e = adjacency.adjacency_edges(lines_df(spark, as_lines(lists)))
+    sets = adjacency.friend_sets(e)
+    assert graph._with_shorter_sets(e, sets).agg(F.max(F.size("_shorter"))).first()[0] < len(lists[HUB]) / 10
+    expected = {(a, b, tuple(sorted(lists[a])), tuple(sorted(lists[b]))) for a in lists for b in lists[a] if a < b and a in lists[b]}
+    for part_size in (graph.PART_SIZE, 1000):
+        monkeypatch.setattr(graph, "PART_SIZE", part_size)
+        rows = graph.reciprocal_pairs(e, sets).collect()
+        assert len(rows) == len(expected) and {(r[0], r[1], tuple(r[2]), tuple(r[3])) for r in rows} == expected
+
+
 def test_hub_triangles_and_recommendations_match_brute_force(spark):
     lists = hub_graph(n=150)
     e = adjacency.adjacency_edges(lines_df(spark, as_lines(lists)))
