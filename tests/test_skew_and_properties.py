@@ -81,6 +81,12 @@ def test_hub_set_is_not_sent_with_each_pair(spark, monkeypatch):
         assert len(rows) == len(expected) and {(r[0], r[1], tuple(r[2]), tuple(r[3])) for r in rows} == expected
 
 
+def test_copies_of_a_listing_do_not_make_a_friendship(spark):
+    listings = [(1, 2), (1, 2), (2, 3), (3, 2), (3, 2), (4, 4), (4, 4)]
+    rows = graph.mutual_graph(spark.createDataFrame(listings, "user_id bigint, friend_id bigint")).collect()
+    assert sorted(map(tuple, rows)) == [(2, 3), (3, 2)]
+
+
 def test_hub_triangles_and_recommendations_match_brute_force(spark):
     lists = hub_graph(n=150)
     e = adjacency.adjacency_edges(lines_df(spark, as_lines(lists)))
