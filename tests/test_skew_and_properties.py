@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from amity.functions import reports
 from amity.operators import graph, metrics
+from amity.operators.changes import current_listings
 from amity.operators.graph import _pivoted
 from amity.sources import adjacency, text
 from tests import brute
@@ -87,6 +88,18 @@ def test_copies_of_a_listing_do_not_make_a_friendship(spark):
     assert sorted(map(tuple, rows)) == [(2, 3), (3, 2)]
 
 
+def test_changes_and_snapshot_meet_once(spark):
+    listings = spark.createDataFrame([(1, 2), (1, 2), (1, 3), (2, 1)], "user_id bigint, friend_id bigint")
+    # Made up for this test: the log of a few days, with one event delivered twice.
+    events = spark.createDataFrame(
+        [(7, 1, 3, "remove", "2018-01-02"), (7, 1, 3, "remove", "2018-01-02"), (8, 2, 1, "add", "2018-01-03"),
+         (9, 2, 1, "remove", "2018-01-03"), (10, 3, 1, "add", "2018-01-05"), (11, 3, 1, "remove", "2018-01-04")],
+        "event_id bigint, user_id bigint, friend_id bigint, action string, day string")
+    current = current_listings(listings, events.withColumn("event_time", F.to_timestamp("day")))
+    assert current._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, current.collect())) == [(1, 2), (3, 1)]
+
+
 def test_hub_triangles_and_recommendations_match_brute_force(spark):
     lists = hub_graph(n=150)
     e = adjacency.adjacency_edges(lines_df(spark, as_lines(lists)))
