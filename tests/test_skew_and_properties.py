@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from amity.functions import reports
-from amity.operators import graph, metrics
+from amity.operators import graph, metrics, profiles
 from amity.operators.changes import current_listings
 from amity.operators.graph import _pivoted
 from amity.sources import adjacency, text
@@ -100,6 +100,14 @@ def test_changes_and_snapshot_meet_once(spark):
     assert sorted(map(tuple, current.collect())) == [(1, 2), (3, 1)]
 
 
+def test_shared_friends_are_sent_as_plain_rows(spark):
+    edges = adjacency.adjacency_edges(lines_df(spark, as_lines(hub_graph(n=30))))
+    labels = spark.createDataFrame([(1, "Ann", "Erie", "PA")], "user_id bigint, first_name string, city string, state string")
+    for df in (graph.mutual_friends(edges), profiles.friend_labels(graph.mutual_friend_rows(edges), labels)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "collect_list" in plan and "collect_list" not in plan[plan.index("Exchange hashpartitioning(user_a"):]
+
+
 def test_hub_triangles_and_recommendations_match_brute_force(spark):
     lists = hub_graph(n=150)
     e = adjacency.adjacency_edges(lines_df(spark, as_lines(lists)))
